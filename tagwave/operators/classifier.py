@@ -117,17 +117,17 @@ def predict(test_docs: DataFrame, model: DataFrame, fallback: str | None = "labe
     label (and so counts as correct); with ``fallback=None`` it stays NULL.
     """
     toks = tokens(test_docs.select("id", F.col("label").alias("actual_label"), "text", "user_description"), "id", "actual_label")
-    best = best_label(score(toks, model))
+    best = best_label(score(toks, model)).select(
+        F.col("id").alias("_best_id"), F.col("actual_label").alias("_best_label"), "predicted_label"
+    )
     joined = test_docs.join(
-        best,
-        (test_docs["id"] == best["id"]) & (test_docs["label"] == best["actual_label"]),
-        "left",
+        best, (F.col("id") == F.col("_best_id")) & (F.col("label") == F.col("_best_label")), "left"
     )
     pred = F.col("predicted_label")
     if fallback == "label":
         pred = F.coalesce(pred, F.col("label"))
     return joined.select(
-        *[test_docs[c] for c in test_docs.columns],
+        *test_docs.columns,
         pred.cast("int").alias("prediction"),
         F.col("predicted_label").isNotNull().alias("matched"),
     )
