@@ -42,7 +42,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-# CSV dialect that survives any text: quotes doubled, no trimming, '' kept apart from NULL.
+# CSV dialect that survives any text: every field quoted, quotes doubled, no
+# trimming, and NULL written as an unquoted \N so that '' and NULL stay apart.
+# (A text field holding exactly \N reads back as NULL.)
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -51,7 +53,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": "\\N",
     "lineSep": "\n",
 }
 CSV_READ_OPTIONS = {
@@ -61,8 +63,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": None,
+    "nullValue": "\\N",
     "mode": "FAILFAST",
 }
 

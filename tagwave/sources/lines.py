@@ -58,7 +58,7 @@ def _type_ok(v: Column) -> Column:
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with ``v`` (the parsed object or NULL) and ``reason`` (NULL when usable)."""
     line = F.col(line_col)
-    body = F.trim(line, " \t\n\r\f\x0B")
+    body = F.trim(line, F.lit(" \t\n\r\f\x0B"))
     nonblank = lines.where(~line.rlike(BLANK_LINE))
     # The parser stops after the first value, so the line is parsed wrapped in
     # brackets: trailing text is then a syntax error or a second element.
