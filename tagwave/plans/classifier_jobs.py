@@ -379,3 +379,51 @@ r AS (SELECT label, count(*)::BIGINT AS rows FROM split WHERE train GROUP BY lab
 t AS (SELECT label, count(DISTINCT word)::BIGINT AS words, count(*)::BIGINT AS tokens FROM tok WHERE train GROUP BY label)
 SELECT r.label, idx.topic, coalesce(t.words, 0)::BIGINT AS words, coalesce(t.tokens, 0)::BIGINT AS tokens, r.rows
 FROM r JOIN idx USING (label) LEFT JOIN t USING (label)"""
+
+_TOKENS_OF = "unnest(regexp_split_to_array(lower({t}), '[ \\t\\n\\x0B\\f\\r]+'))"
+
+CLASSIFIER_CROSS_VALIDATION_SQL = f"""WITH {CLASSIFIER_CTES},
+ftok AS (SELECT id, label, abs(h % 10) AS fold, {_TOKENS_OF.format(t="text || ' ' || user_description")} AS word FROM hashed),
+fw AS (SELECT * FROM ftok WHERE length(word) > 2),
+folds AS (SELECT range AS f FROM range(10)),
+fwc AS (SELECT folds.f AS fold, t.label, t.word, count(*)::BIGINT AS word_count FROM folds JOIN fw t ON t.fold <> folds.f GROUP BY ALL),
+fmodel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, label ORDER BY word_count DESC, word) AS rank FROM fwc)
+           WHERE rank <= 200),
+fscores AS (SELECT t.fold, t.id, t.label AS actual_label, m.label AS cand, sum(m.word_count) AS tw
+            FROM fw t JOIN fmodel m ON m.fold = t.fold AND m.word = t.word GROUP BY ALL),
+fbest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, id, actual_label ORDER BY tw DESC, cand) AS r FROM fscores)
+          WHERE r = 1),
+fpred AS (SELECT abs(s.h % 10) AS fold, s.label, b.cand FROM hashed s
+          LEFT JOIN fbest b ON b.fold = abs(s.h % 10) AND b.id = s.id AND b.actual_label = s.label)
+SELECT fold::INTEGER AS fold, count(*)::BIGINT AS total, count(*) FILTER (WHERE cand = label)::BIGINT AS correct,
+       count(*) FILTER (WHERE cand IS NULL)::BIGINT AS unmatched,
+       (count(*) FILTER (WHERE cand = label) / count(*))::DOUBLE AS accuracy
+FROM fpred GROUP BY fold"""
+
+SCORE_UNLABELLED_POSTS_SQL = f"""WITH {CLASSIFIER_CTES},
+awc AS (SELECT label, word, count(*)::BIGINT AS word_count FROM tok GROUP BY ALL),
+amodel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY word_count DESC, word) AS rank FROM awc)
+           WHERE rank <= 200),
+d AS (SELECT DISTINCT id, received_at, text || ' ' || coalesce("user".description, '') AS doc FROM raw_posts),
+rt AS (SELECT id, received_at, {_TOKENS_OF.format(t="doc")} AS word FROM d),
+rs AS (SELECT r.id, r.received_at, m.label, sum(m.word_count) AS tw FROM rt r JOIN amodel m USING (word)
+       WHERE length(r.word) > 2 GROUP BY ALL),
+rb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, received_at ORDER BY tw DESC, label) AS r FROM rs) WHERE r = 1)
+SELECT p.id, i.topic AS predicted_topic, coalesce(rb.tw, 0)::BIGINT AS score
+FROM raw_posts p LEFT JOIN rb USING (id, received_at) LEFT JOIN idx i ON i.label = rb.label"""
+
+
+def _raw_topic_classifier_metrics_sql() -> str:
+    from tagwave.plans.hashtag_reports import TOP_LIST_CTE
+
+    raw_ctes = CLASSIFIER_CTES.replace("FROM topic_posts", "FROM raw_topics")
+    return f"""WITH {TOP_LIST_CTE},
+raw_topics AS (SELECT id, text, topic, user_description FROM topics WHERE topic IS NOT NULL),
+{raw_ctes}
+SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE coalesce(predicted_label, label) = label)::BIGINT AS correct,
+       count(*) FILTER (WHERE predicted_label IS NULL)::BIGINT AS unmatched,
+       coalesce(count(*) FILTER (WHERE coalesce(predicted_label, label) = label) / nullif(count(*), 0), 0.0)::DOUBLE AS accuracy
+FROM pred"""
+
+
+RAW_TOPIC_CLASSIFIER_METRICS_SQL = _raw_topic_classifier_metrics_sql()

@@ -306,4 +306,23 @@ GROUP BY word ORDER BY count DESC, word LIMIT 100
 
 def hashtag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected clusters of tags that ever appear together in a post."""
-    return graph.components(clean_posts(spark, data_dir), checkpoint=lambda df: df.checkpoint())
+    return graph.components(clean_posts(spark, data_dir), checkpoint=session.checkpoint)
+
+
+CASE_VARIANT_HASHTAGS_SQL = f"""
+WITH clean AS ({CLEAN_POSTS}), occ AS ({TAG_OCCURRENCES}),
+e AS (SELECT hashtag, count(*) AS c FROM occ GROUP BY hashtag)
+SELECT lower(hashtag) AS folded, list_sort(list(hashtag)) AS variants, sum(c)::BIGINT AS occurrences
+FROM e GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence count of every tag over all posts."""
+    return ht.tag_counts(clean_posts(spark, data_dir))
+
+
+HASHTAG_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_POSTS}), occ AS ({TAG_OCCURRENCES})
+SELECT hashtag, count(*)::BIGINT AS count FROM occ GROUP BY hashtag
+"""

@@ -31,7 +31,7 @@ def ingest_lines_job(spark: SparkSession, raw_lines: DataFrame, clean_path: str,
     The lines are checked once: the checked table is cut from its lineage in
     the shared checkpoint folder, then both outputs are filtered from it.
     """
-    checked = lines.check_lines(raw_lines).checkpoint()
+    checked = session.checkpoint(lines.check_lines(raw_lines))
     bad = checked.where(F.col("reason").isNotNull()).select(*KEYS, "line", "reason")
     good = checked.where(F.col("reason").isNull()).select(*KEYS, *lines.post_fields(F.col("v")))
     files.write_parquet(bad, quarantine_path)

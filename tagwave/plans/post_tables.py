@@ -111,7 +111,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
     existing = read_keyed_table(spark, path)
     touched = batch.select("bucket").distinct()
     current = existing.join(touched, "bucket", "left_semi")
-    merged = dedup.merge_latest(current, batch.select(*current.columns)).checkpoint()
+    merged = session.checkpoint(dedup.merge_latest(current, batch.select(*current.columns)))
     (
         merged.repartition("bucket")
         .write.mode("overwrite")
@@ -130,3 +130,9 @@ def upsert_clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_keyed_table(dedup.latest_per_id(before), path)
     merge_batch(spark, path, after)
     return read_keyed_table(spark, path).drop("bucket")
+
+
+FIRST_DELIVERY_PER_ID_SQL = f"""
+WITH clean AS ({CLEAN_POSTS})
+SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1
+"""

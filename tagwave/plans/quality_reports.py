@@ -83,7 +83,7 @@ WHERE q.quoted_status_id IS NOT NULL GROUP BY 1
 
 def quote_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root post and depth of every id's quote chain."""
-    return quotes.quote_chains(tables.raw_posts(spark, data_dir), checkpoint=lambda df: df.checkpoint())
+    return quotes.quote_chains(tables.raw_posts(spark, data_dir), checkpoint=session.checkpoint)
 
 
 QUOTE_CHAINS_SQL = """
