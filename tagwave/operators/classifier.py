@@ -28,6 +28,13 @@ from tagwave.functions import split as sp
 from tagwave.functions import text as tx
 
 MODEL_WORDS = 200
+# Largest lookup table (label index or model) shipped whole to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size was checked to be small."""
+    return F.broadcast(df) if small else df
 
 
 def prepare(topic_posts: DataFrame) -> DataFrame:
@@ -48,10 +55,14 @@ def label_index(docs: DataFrame) -> DataFrame:
     return counts.select("topic", (F.row_number().over(w) - 1).cast("int").alias("label"), "count")
 
 
-def labelled(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Documents with their ``label``; rows with a NULL topic drop out."""
+def labelled(docs: DataFrame, index: DataFrame | None = None, small_index: bool = False) -> DataFrame:
+    """Documents with their ``label``; rows with a NULL topic drop out.
+
+    ``small_index`` broadcasts the index (one row per topic) instead of
+    shuffling the documents on their topic, a key with very uneven class sizes.
+    """
     idx = label_index(docs) if index is None else index
-    return docs.join(idx.select("topic", "label"), "topic").select(*docs.columns, "label")
+    return docs.join(broadcast_if(idx.select("topic", "label"), small_index), "topic").select(*docs.columns, "label")
 
 
 def with_split(docs: DataFrame, train_folds: int = sp.TRAIN_FOLDS) -> DataFrame:
@@ -82,13 +93,15 @@ def train(train_docs: DataFrame, n: int = MODEL_WORDS) -> DataFrame:
     return top_words(word_counts(tokens(train_docs, "label")), n)
 
 
-def score(test_tokens: DataFrame, model: DataFrame, keys: tuple = ("id", "actual_label")) -> DataFrame:
+def score(
+    test_tokens: DataFrame, model: DataFrame, keys: tuple = ("id", "actual_label"), small_model: bool = False
+) -> DataFrame:
     """``(keys..., candidate_label, matching_words, total_weight)`` for every matching label.
 
     ``test_tokens`` carries the ``keys`` and ``word``; each token occurrence
     matching a model word adds one match and that word's count.
     """
-    m = model.select("word", F.col("label").alias("candidate_label"), "word_count")
+    m = broadcast_if(model.select("word", F.col("label").alias("candidate_label"), "word_count"), small_model)
     return (
         test_tokens.join(m, "word")
         .groupBy(*keys, "candidate_label")
@@ -110,14 +123,16 @@ def best_label(scores: DataFrame, keys: tuple = ("id", "actual_label")) -> DataF
     )
 
 
-def predict(test_docs: DataFrame, model: DataFrame, fallback: str | None = "label") -> DataFrame:
+def predict(
+    test_docs: DataFrame, model: DataFrame, fallback: str | None = "label", small_model: bool = False
+) -> DataFrame:
     """One prediction per test row: the docs' columns plus ``prediction`` and ``matched``.
 
     With ``fallback="label"`` a row matching no model word is given its true
     label (and so counts as correct); with ``fallback=None`` it stays NULL.
     """
     toks = tokens(test_docs.select("id", F.col("label").alias("actual_label"), "text", "user_description"), "id", "actual_label")
-    best = best_label(score(toks, model)).select(
+    best = best_label(score(toks, model, small_model=small_model)).select(
         F.col("id").alias("_best_id"), F.col("actual_label").alias("_best_label"), "predicted_label"
     )
     joined = test_docs.join(

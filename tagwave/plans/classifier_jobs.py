@@ -25,13 +25,27 @@ log = logging.getLogger(__name__)
 PREDICTION_COLUMNS = ["id", "text", "topic", "user_description", "label", "prediction"]
 
 
+class Sizes:
+    """Label count of a document table, measured once, deciding which lookups are broadcast."""
+
+    def __init__(self, index: DataFrame, model_words: int = clf.MODEL_WORDS):
+        self.labels = index.count()
+        self.small_index = self.labels <= clf.MAX_BROADCAST_ROWS
+        self.small_model = self.labels * model_words <= clf.MAX_BROADCAST_ROWS
+
+
 class Split:
-    """Labelled documents of a topic-post table with their train flag, and the label index."""
+    """Labelled documents of a topic-post table with their train flag, and the label index.
+
+    Building a split runs one small job: counting the labels, which bounds the
+    size of the label index and of the model before either is broadcast.
+    """
 
     def __init__(self, topic_posts: DataFrame, train_folds: int = sp.TRAIN_FOLDS):
         docs = clf.prepare(topic_posts)
         self.index = clf.label_index(docs)
-        self.docs = clf.with_split(clf.labelled(docs, self.index), train_folds)
+        self.sizes = Sizes(self.index)
+        self.docs = clf.with_split(clf.labelled(docs, self.index, self.sizes.small_index), train_folds)
 
     @property
     def train_docs(self) -> DataFrame:
@@ -45,7 +59,7 @@ class Split:
         return clf.train(self.train_docs, n)
 
     def predictions(self, fallback: str | None = "label") -> DataFrame:
-        return clf.predict(self.test_docs, self.model(), fallback)
+        return clf.predict(self.test_docs, self.model(), fallback, self.sizes.small_model)
 
 
 def _split(spark: SparkSession, data_dir: str) -> Split:
@@ -54,7 +68,9 @@ def _split(spark: SparkSession, data_dir: str) -> Split:
 
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier documents with their label number."""
-    return clf.labelled(clf.prepare(tables.topic_posts(spark, data_dir)))
+    docs = clf.prepare(tables.topic_posts(spark, data_dir))
+    index = clf.label_index(docs)
+    return clf.labelled(docs, index, Sizes(index).small_index)
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +130,13 @@ def _test_tokens(s: Split) -> DataFrame:
 def label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and summed weight per held-out id, actual label and candidate label."""
     s = _split(spark, data_dir)
-    return clf.score(_test_tokens(s), s.model())
+    return clf.score(_test_tokens(s), s.model(), small_model=s.sizes.small_model)
 
 
 def best_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest-scoring label of each held-out id with at least one match."""
     s = _split(spark, data_dir)
-    return clf.best_label(clf.score(_test_tokens(s), s.model()))
+    return clf.best_label(clf.score(_test_tokens(s), s.model(), small_model=s.sizes.small_model))
 
 
 def _prediction_rows(pred: DataFrame) -> DataFrame:
@@ -244,13 +260,15 @@ def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
     index = clf.label_index(docs)
-    model = clf.train(clf.labelled(docs, index))
+    sizes = Sizes(index)
+    model = clf.train(clf.labelled(docs, index, sizes.small_index))
     raw = tables.raw_posts(spark, data_dir)
     deliveries = raw.select(
         "id", "received_at", tx.document_text("text", "user.description").alias("doc")
     ).dropDuplicates(["id", "received_at"])
     toks = deliveries.select("id", "received_at", F.explode(tx.words("doc")).alias("word"))
-    best = clf.best_label(clf.score(toks, model, keys=("id", "received_at")), keys=("id", "received_at"))
+    scores = clf.score(toks, model, keys=("id", "received_at"), small_model=sizes.small_model)
+    best = clf.best_label(scores, keys=("id", "received_at"))
     names = index.select(F.col("label").alias("predicted_label"), F.col("topic").alias("predicted_topic"))
     named = best.join(names, "predicted_label")
     out = raw.select("id", "received_at").join(named, ["id", "received_at"], "left")
@@ -273,7 +291,8 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
     index = clf.label_index(docs)
-    lab = clf.labelled(docs, index).withColumn("fold", sp.fold("id"))
+    sizes = Sizes(index, clf.MODEL_WORDS * folds)
+    lab = clf.labelled(docs, index, sizes.small_index).withColumn("fold", sp.fold("id"))
     toks = clf.tokens(lab, "id", "label", "fold")
     per_fold = toks.groupBy("label", "word", "fold").agg(F.count(F.lit(1)).alias("n"))
     per_word = per_fold.groupBy("label", "word").agg(
@@ -289,7 +308,7 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     w = Window.partitionBy("fold", "label").orderBy(F.desc("word_count"), F.asc("word"))
     model = expanded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= clf.MODEL_WORDS)
     test_toks = toks.select("fold", "id", F.col("label").alias("actual_label"), "word")
-    m = model.select("fold", "word", F.col("label").alias("candidate_label"), "word_count")
+    m = clf.broadcast_if(model.select("fold", "word", F.col("label").alias("candidate_label"), "word_count"), sizes.small_model)
     scores = test_toks.join(m, ["fold", "word"]).groupBy("fold", "id", "actual_label", "candidate_label").agg(
         F.count(F.lit(1)).alias("matching_words"), F.sum("word_count").cast("bigint").alias("total_weight")
     )
