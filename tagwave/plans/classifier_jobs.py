@@ -332,7 +332,7 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 CLASSIFIER_CTES = f"""
 docs AS (SELECT id, text, topic, coalesce(user_description, '') AS user_description FROM topic_posts),

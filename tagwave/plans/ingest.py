@@ -48,7 +48,7 @@ def normalize_post_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return files.read_json_lines(spark, clean_path, schema)
 
 
-# Reference SQL: the same three checks with DuckDB's JSON functions.
+# The same three checks as DuckDB SQL, with DuckDB's JSON functions.
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 CHECKED_LINES_CTE = f"""
 l AS (SELECT file_name, line_no, line, trim(line, {_WS}) AS body FROM post_lines

@@ -1,8 +1,8 @@
-"""Fragments shared by the DuckDB reference queries kept beside each job.
+"""Fragments shared by the DuckDB queries kept beside each job.
 
-The reference queries state what a job returns in plain SQL over the same
-tables (registered as views named after them), and the tests compare the
-Spark jobs with them.
+Each such query states in plain SQL what its job returns, over the same
+tables (registered as views named after them); the tests compare the Spark
+jobs with them.
 """
 
 # UTC instant of a well-formed creation time 'Www Mmm dd HH:mm:ss +hhmm yyyy', else NULL.

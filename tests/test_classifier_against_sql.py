@@ -1,4 +1,4 @@
-"""Classifier stages compared with their DuckDB reference queries."""
+"""Classifier stages compared with the DuckDB queries kept beside them."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Hashtag and country reports compared with their DuckDB reference queries."""
+"""Hashtag and country reports compared with the DuckDB queries kept beside them."""
 
 import pytest
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
