@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwave import session
+
 MAX_ROUNDS = 100
 
 
@@ -49,9 +51,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(posts: DataFrame, checkpoint=None) -> DataFrame:
     """``(hashtag, component, component_size)``; ``component`` is the smallest tag of the cluster.
 
-    ``checkpoint`` (a DataFrame -> DataFrame callable) cuts the lineage after each round.
+    Every round's edges are cut from their lineage with ``checkpoint`` (by
+    default a reliable checkpoint in the shared folder); without it the plan
+    of round ``r`` would nest all earlier rounds.
     """
-    cut = checkpoint or (lambda df: df)
+    cut = checkpoint or session.checkpoint
     nodes = posts.select(F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull()).distinct()
     edges = cut(tag_edges(posts))
     for _ in range(MAX_ROUNDS):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwave import session
+
 from tagwave.operators.dedup import latest_per_id
 
 MAX_DOUBLINGS = 64
@@ -31,8 +33,9 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
     log2(L) rounds of equi-joins on id. Ids still unresolved when a round makes
     no progress sit on, or lead into, a cycle; they get NULL root and depth.
 
-    ``checkpoint`` (a DataFrame -> DataFrame callable, such as
-    ``lambda df: df.checkpoint()``) cuts the lineage after every round.
+    Every round's state is cut from its lineage with ``checkpoint`` (by default
+    a reliable checkpoint in the shared folder), so a lost executor does not
+    recompute earlier rounds and the plan does not grow with the rounds.
     """
     links = latest_per_id(raw.select("id", "received_at", "quoted_status_id")).select(
         "id", F.col("quoted_status_id").alias("q")
@@ -47,7 +50,7 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
         F.when(F.col("q").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.when(F.col("q").isNull(), F.lit(True)).otherwise(F.coalesce("q_present", F.lit(False))).alias("root_present"),
     )
-    cut = checkpoint or (lambda df: df)
+    cut = checkpoint or session.checkpoint
     state = cut(state)
     pending = state.where(F.col("ptr").isNotNull()).count()
     for _ in range(MAX_DOUBLINGS):
