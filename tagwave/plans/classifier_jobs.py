@@ -255,24 +255,27 @@ def raw_topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on every labelled post and predict a topic for every raw post.
 
-    Raw rows are scored per delivery ``(id, received_at)``, which identifies a
-    row up to exact copies; copies get the same prediction.
+    A raw row is identified by its delivery ``(id, received_at)`` up to exact
+    copies. Token matches are summed per delivery, so copies pool their
+    tokens; dividing by the number of copies gives each row its own score.
+    Only keys and tokens are shuffled, never the post text.
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
     index = clf.label_index(docs)
     sizes = Sizes(index)
     model = clf.train(clf.labelled(docs, index, sizes.small_index))
     raw = tables.raw_posts(spark, data_dir)
-    deliveries = raw.select(
-        "id", "received_at", tx.document_text("text", "user.description").alias("doc")
-    ).dropDuplicates(["id", "received_at"])
-    toks = deliveries.select("id", "received_at", F.explode(tx.words("doc")).alias("word"))
-    scores = clf.score(toks, model, keys=("id", "received_at"), small_model=sizes.small_model)
-    best = clf.best_label(scores, keys=("id", "received_at"))
+    keys = ("id", "received_at")
+    toks = raw.select(*keys, F.explode(tx.words(tx.document_text("text", "user.description"))).alias("word"))
+    scores = clf.score(toks, model, keys=keys, small_model=sizes.small_model)
+    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    best = clf.best_label(scores, keys=keys).join(copies, list(keys))
     names = index.select(F.col("label").alias("predicted_label"), F.col("topic").alias("predicted_topic"))
-    named = best.join(names, "predicted_label")
-    out = raw.select("id", "received_at").join(named, ["id", "received_at"], "left")
-    return out.select("id", "predicted_topic", F.coalesce("confidence", F.lit(0)).cast("bigint").alias("score"))
+    named = best.join(clf.broadcast_if(names, sizes.small_index), "predicted_label").select(
+        *keys, "predicted_topic", (F.col("confidence") / F.col("copies")).cast("bigint").alias("score")
+    )
+    out = raw.select(*keys).join(named, list(keys), "left")
+    return out.select("id", "predicted_topic", F.coalesce("score", F.lit(0)).cast("bigint").alias("score"))
 
 
 def score_unlabelled_posts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
