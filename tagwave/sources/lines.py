@@ -26,11 +26,18 @@ INTEGER_FIELDS = ["id", "retweet_count", "reply_count", "quoted_status_id"]
 STRING_FIELDS = ["text", "created_at"]
 OBJECT_FIELDS = ["place", "user", "entities"]
 
-POST_SHAPE = (
-    "struct<id: bigint, text: string, created_at: string, place: struct<country_code: string>,"
-    " entities: struct<hashtags: array<struct<text: string>>>, user: struct<description: string>,"
-    " retweet_count: bigint, reply_count: bigint, quoted_status_id: bigint>"
-)
+# JSON path and Spark type of each clean post field.
+POST_FIELDS = [
+    ("id", "$.id", "bigint"),
+    ("text", "$.text", "string"),
+    ("created_at", "$.created_at", "string"),
+    ("country_code", "$.place.country_code", "string"),
+    ("hashtags", "$.entities.hashtags", "array<struct<text: string>>"),
+    ("user_description", "$.user.description", "string"),
+    ("retweet_count", "$.retweet_count", "bigint"),
+    ("reply_count", "$.reply_count", "bigint"),
+    ("quoted_status_id", "$.quoted_status_id", "bigint"),
+]
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -81,19 +88,18 @@ def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def post_fields(v: Column) -> list:
-    """The nine clean post fields of a type-checked object."""
-    p = F.try_variant_get(v, "$", POST_SHAPE)
-    return [
-        p["id"].alias("id"),
-        p["text"].alias("text"),
-        p["created_at"].alias("created_at"),
-        p["place"]["country_code"].alias("country_code"),
-        p["entities"]["hashtags"]["text"].alias("hashtags"),
-        p["user"]["description"].alias("user_description"),
-        p["retweet_count"].alias("retweet_count"),
-        p["reply_count"].alias("reply_count"),
-        p["quoted_status_id"].alias("quoted_status_id"),
-    ]
+    """The nine clean post fields of a type-checked object.
+
+    Each field is extracted on its own, so an odd nested value (say a number
+    where a tag list belongs) empties only that field.
+    """
+    out = []
+    for name, path, typ in POST_FIELDS:
+        value = F.try_variant_get(v, path, typ)
+        if name == "hashtags":
+            value = value["text"]
+        out.append(value.alias(name))
+    return out
 
 
 def read_lines(lines: DataFrame, *keys: str) -> DataFrame:
