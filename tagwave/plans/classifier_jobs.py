@@ -25,6 +25,16 @@ log = logging.getLogger(__name__)
 PREDICTION_COLUMNS = ["id", "text", "topic", "user_description", "label", "prediction"]
 
 
+def materialized_index(docs: DataFrame) -> DataFrame:
+    """The label index, computed once and kept as a reliable checkpoint.
+
+    It has one row per topic and is read by several stages (sizing, labelling,
+    naming predictions); checkpointing it spares each of them a scan of the
+    documents' topic column.
+    """
+    return session.checkpoint(clf.label_index(docs))
+
+
 class Sizes:
     """Label count of a document table, measured once, deciding which lookups are broadcast."""
 
@@ -43,7 +53,7 @@ class Split:
 
     def __init__(self, topic_posts: DataFrame, train_folds: int = sp.TRAIN_FOLDS):
         docs = clf.prepare(topic_posts)
-        self.index = clf.label_index(docs)
+        self.index = materialized_index(docs)
         self.sizes = Sizes(self.index)
         self.docs = clf.with_split(clf.labelled(docs, self.index, self.sizes.small_index), train_folds)
 
@@ -69,7 +79,7 @@ def _split(spark: SparkSession, data_dir: str) -> Split:
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier documents with their label number."""
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
-    index = clf.label_index(docs)
+    index = materialized_index(docs)
     return clf.labelled(docs, index, Sizes(index).small_index)
 
 
@@ -248,7 +258,8 @@ def topic_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def raw_topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end from raw posts: assign topics from the top 20 tags, then train and evaluate."""
     posts = nz.normalize(tables.raw_posts(spark, data_dir))
-    topic_posts = nz.with_topic_columns(ht.assign_topics(posts))
+    # The topic posts feed the index, the training and the test side: assign once.
+    topic_posts = session.checkpoint(nz.with_topic_columns(ht.assign_topics(posts)))
     return clf.evaluate(Split(topic_posts).predictions())
 
 
@@ -261,7 +272,7 @@ def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     Only keys and tokens are shuffled, never the post text.
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
-    index = clf.label_index(docs)
+    index = materialized_index(docs)
     sizes = Sizes(index)
     model = clf.train(clf.labelled(docs, index, sizes.small_index))
     raw = tables.raw_posts(spark, data_dir)
@@ -293,7 +304,7 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     tokens then join the model of their own fold.
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
-    index = clf.label_index(docs)
+    index = materialized_index(docs)
     sizes = Sizes(index, clf.MODEL_WORDS * folds)
     lab = clf.labelled(docs, index, sizes.small_index).withColumn("fold", sp.fold("id"))
     toks = clf.tokens(lab, "id", "label", "fold")
