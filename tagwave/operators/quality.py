@@ -40,11 +40,11 @@ def validate(raw: DataFrame) -> DataFrame:
     """One row per check: ``(check, rows)``.
 
     Rows are first grouped by ``(id, received_at)`` (one group per delivery),
-    then by ``id``. Both groupings run on one shuffle by id, a key no single
-    value dominates, and the flag sums ride along in the same aggregates.
+    then by ``id``. Both aggregates combine map-side before their shuffle, so
+    even a delivery copied millions of times reaches the shuffle as one row
+    per task; the flag sums ride along in the same aggregates.
     """
-    # One shuffle on id serves both groupings: (id, received_at) is clustered by id.
-    flagged = raw.select("id", "received_at", *_row_flags()).repartition("id")
+    flagged = raw.select("id", "received_at", *_row_flags())
     sums = [F.sum(F.col(c).cast("long")).alias(c) for c in FLAG_CHECKS]
     deliveries = flagged.groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n"), *sums)
     per_id = deliveries.groupBy("id").agg(
@@ -67,10 +67,10 @@ def validate(raw: DataFrame) -> DataFrame:
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: ``(id, rows, versions, first_received, last_received)``."""
-    # Shuffled once by id; the distinct count of receipt times then needs no second exchange.
+    # The distinct count plans as two map-side-combined aggregates, by
+    # (id, received_at) and then by id, so heavily copied ids do not pile up in one task.
     return (
         raw.select("id", "received_at")
-        .repartition("id")
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("rows"),

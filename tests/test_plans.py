@@ -53,7 +53,10 @@ def test_classifier_broadcasts_checked_model(spark, data_dir):
     assert "BroadcastHashJoin" in text
 
 
-def test_delivery_checks_shuffle_once_by_id(spark, data_dir):
+def test_delivery_checks_combine_copies_before_each_shuffle(spark, data_dir):
     text = plan(qr.duplicate_post_ids(spark, data_dir))
-    nodes = [line for line in text.splitlines() if line.startswith("(") and ") Exchange" in line]
-    assert len(nodes) == 1
+    tree = text.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in tree[i + 1]
