@@ -48,6 +48,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-free summary of an edge set: its size and the sum of 64-bit edge hashes.
+
+    One aggregate without a shuffle. Equal sets give equal fingerprints, so the
+    exact comparison (two anti-joins) runs only when the fingerprints agree.
+    """
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return (row[0], row[1])
+
+
 def components(posts: DataFrame, checkpoint=None) -> DataFrame:
     """``(hashtag, component, component_size)``; ``component`` is the smallest tag of the cluster.
 
@@ -58,11 +68,13 @@ def components(posts: DataFrame, checkpoint=None) -> DataFrame:
     cut = checkpoint or session.checkpoint
     nodes = posts.select(F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull()).distinct()
     edges = cut(tag_edges(posts))
+    mark = _fingerprint(edges)
     for _ in range(MAX_ROUNDS):
         nxt = cut(_small_star(_large_star(edges)))
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
+        nxt_mark = _fingerprint(nxt)
+        same = nxt_mark == mark and nxt.exceptAll(edges).limit(1).count() == 0 and edges.exceptAll(nxt).limit(1).count() == 0
+        edges, mark = nxt, nxt_mark
+        if same:
             break
     # Converged: every edge joins a tag to the smallest tag of its component.
     centre = edges.groupBy(F.col("v").alias("hashtag")).agg(F.min("u").alias("component"))
