@@ -69,10 +69,10 @@ def with_split(docs: DataFrame, train_folds: int = sp.TRAIN_FOLDS) -> DataFrame:
     return docs.withColumn("train", sp.is_train("id", train_folds))
 
 
-def tokens(docs: DataFrame, *keep: str) -> DataFrame:
+def tokens(docs: DataFrame, *keep: str, min_length: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:
     """One row per kept token occurrence: ``(keep..., word)``."""
     doc = tx.document_text("text", "user_description")
-    return docs.select(*keep, F.explode(tx.words(doc)).alias("word"))
+    return docs.select(*keep, F.explode(tx.words(doc, min_length)).alias("word"))
 
 
 def word_counts(train_tokens: DataFrame) -> DataFrame:

@@ -225,13 +225,7 @@ def topic_classifier_job(
     trained twice. Returns ``(predictions, metrics)`` read from what was written.
     """
     pred = _prediction_rows(Split(topic_posts).predictions())
-    if single_file:
-        files.write_csv_report(pred, out_path, ["id"])
-    else:
-        w = pred.write.mode("overwrite")
-        for k, v in files.CSV_WRITE_OPTIONS.items():
-            w = w.option(k, v)
-        w.csv(out_path)
+    files.write_csv_report(pred, out_path, ["id"], single_file=single_file)
     written = files.read_csv_report(spark, out_path, schemas.PREDICTION).withColumn(
         "user_description", F.coalesce("user_description", F.lit(""))
     )

@@ -68,17 +68,18 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write one headed CSV file, replacing the folder.
+def write_csv_report(df: DataFrame, path: str, order_by: list | None = None, single_file: bool = True) -> None:
+    """Write headed CSV, replacing the folder.
 
-    Meant for reports whose size is bounded by their keys (countries, topics,
-    weeks); the final stage runs in one task so the folder holds one part file.
-    ``order_by`` sorts the rows inside that file.
+    With ``single_file`` (meant for reports whose size is bounded by their
+    keys: countries, topics, weeks) the final stage runs in one task, so the
+    folder holds one part file sorted by ``order_by``. Without it every task
+    writes its own part file, each sorted by ``order_by``.
     """
-    one = df.repartition(1)
+    out = df.repartition(1) if single_file else df
     if order_by:
-        one = one.sortWithinPartitions(*order_by)
-    writer = one.write.mode("overwrite")
+        out = out.sortWithinPartitions(*order_by)
+    writer = out.write.mode("overwrite")
     for k, v in CSV_WRITE_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
