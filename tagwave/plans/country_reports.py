@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave import schemas, session
-from tagwave.operators import normalize as nz, reports
+from tagwave.operators import reports
+from tagwave.plans.hashtag_reports import clean_posts
 from tagwave.plans.sql_parts import CLEAN_POSTS, TAG_OCCURRENCES, event_ts
 from tagwave.sources import files, tables
 
@@ -21,10 +22,6 @@ COUNTRY_COUNTS_HEADER = ["country_code", "count"]
 WEEKLY_TOPICS_HEADER = ["Country", "Topic-of-the-Week", "# of tweets"]
 
 
-def clean_posts(spark: SparkSession, data_dir: str, *extra) -> DataFrame:
-    return nz.normalize(tables.raw_posts(spark, data_dir), *extra)
-
-
 def posts_by_country_job(
     spark: SparkSession, clean_path: str, out_path: str, start: str, end: str, more_than: int = COUNTRY_MORE_THAN
 ) -> DataFrame:

@@ -33,3 +33,19 @@ def test_matches_sql(spark, data_dir, job, sql):
 def test_written_predictions_match(spark, data_dir, scratch_dir):
     df = cj.topic_classifier(spark, data_dir, out_dir=f"{scratch_dir}/predictions")
     assert_same(df, duck(data_dir), cj.TOPIC_PREDICTIONS_SQL)
+
+
+def test_split_is_disjoint_and_complete_with_one_prediction_per_test_row(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tagwave.sources import tables
+
+    s = cj.Split(tables.topic_posts(spark, data_dir))
+    total = tables.topic_posts(spark, data_dir).count()
+    train, test = s.train_docs.count(), s.test_docs.count()
+    assert train + test == total and train > test > 0
+    train_ids = s.train_docs.select("id").distinct()
+    assert s.test_docs.select("id").distinct().join(train_ids, "id").count() == 0
+    pred = s.predictions()
+    assert pred.count() == test
+    assert pred.where(F.col("prediction").isNull()).count() == 0
