@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagwave.functions import split as sp
 from tagwave.functions import text as tx
+from tagwave.operators.ordering import global_position
 
 MODEL_WORDS = 200
 # Largest lookup table (label index or model) shipped whole to every executor.
@@ -47,12 +48,12 @@ def prepare(topic_posts: DataFrame) -> DataFrame:
 def label_index(docs: DataFrame) -> DataFrame:
     """``(topic, label, count)``: topics numbered from 0 by row count descending, ties by topic.
 
-    The numbering window runs over one row per topic, so its single partition
-    holds only as many rows as there are topics.
+    Counting is a partial aggregate; numbering is a distributed global
+    position (``ordering.global_position``), so no task gathers all topics.
     """
     counts = docs.where(F.col("topic").isNotNull()).groupBy("topic").count()
-    w = Window.orderBy(F.desc("count"), F.asc("topic"))
-    return counts.select("topic", (F.row_number().over(w) - 1).cast("int").alias("label"), "count")
+    numbered = global_position(counts, [F.desc("count"), F.asc("topic")], "label")
+    return numbered.select("topic", F.col("label").cast("int").alias("label"), "count")
 
 
 def labelled(docs: DataFrame, index: DataFrame | None = None, small_index: bool = False) -> DataFrame:
