@@ -49,3 +49,12 @@ def test_split_is_disjoint_and_complete_with_one_prediction_per_test_row(spark,
     pred = s.predictions()
     assert pred.count() == test
     assert pred.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_prediction_sample_is_the_ten_smallest_ids(spark, data_dir):
+    got = [(r.id, r.label, r.prediction) for r in cj.prediction_sample(spark, data_dir).collect()]
+    want = duck(data_dir).execute(
+        f"SELECT id, label, prediction FROM ({cj.TOPIC_PREDICTIONS_SQL}) ORDER BY id LIMIT 10"
+    ).fetchall()
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert sorted(got) == sorted(tuple(w) for w in want)
