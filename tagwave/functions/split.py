@@ -17,6 +17,7 @@ TRAIN_FOLDS = 7
 
 
 def id_hash(id_col: str | Column = "id") -> Column:
+    """Spark's ``hash`` of the id as a long: 32-bit Murmur3 (x86), seed 42."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.hash(c.cast("bigint"))
 

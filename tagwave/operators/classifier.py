@@ -67,6 +67,7 @@ def labelled(docs: DataFrame, index: DataFrame | None = None, small_index: bool
 
 
 def with_split(docs: DataFrame, train_folds: int = sp.TRAIN_FOLDS) -> DataFrame:
+    """Documents with ``train``: true for the hash folds below ``train_folds``."""
     return docs.withColumn("train", sp.is_train("id", train_folds))
 
 

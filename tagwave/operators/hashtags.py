@@ -46,6 +46,7 @@ def tag_counts(posts: DataFrame, *keys: str, once_per_post: bool = False) -> Dat
 
 
 def rank_order(count_col: str = "count", tag_col: str = "hashtag") -> list:
+    """Ranking order of every tag report: count descending, then tag in code-point order."""
     return [F.desc(count_col), F.asc(tag_col)]
 
 

@@ -68,6 +68,7 @@ topics AS (SELECT c.*, list_filter(c.hashtags, lambda x: list_contains(top.tl, x
 # ---------------------------------------------------------------- topics
 
 def topic_posts_of(posts: DataFrame) -> DataFrame:
+    """Topic posts (clean columns with ``topic`` for ``hashtags``) of clean posts."""
     return nz.with_topic_columns(ht.assign_topics(posts))
 
 

@@ -96,6 +96,7 @@ KEYED_SCHEMA = T.StructType(CLEAN_WITH_RECEIPT.fields + [T.StructField("bucket",
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed clean post table at ``path``, with its ``bucket`` column."""
     return spark.read.schema(KEYED_SCHEMA).parquet(path)
 
 

@@ -15,6 +15,7 @@ EVENT_TS = (
 
 
 def event_ts(col: str = "created_at") -> str:
+    """SQL for the UTC event time of a creation-time column."""
     return EVENT_TS.format(c=col)
 
 

@@ -39,6 +39,7 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Write Parquet, replacing the folder through Spark's committer."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -86,6 +87,7 @@ def write_csv_report(df: DataFrame, path: str, order_by: list | None = None, sin
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``write_csv_report`` with a declared schema (quoted newlines allowed)."""
     reader = spark.read.schema(schema)
     for k, v in CSV_READ_OPTIONS.items():
         if v is not None:

@@ -8,6 +8,7 @@ from tagwave import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
