@@ -327,3 +327,19 @@ HASHTAG_COUNTS_SQL = f"""
 WITH clean AS ({CLEAN_POSTS}), occ AS ({TAG_OCCURRENCES})
 SELECT hashtag, count(*)::BIGINT AS count FROM occ GROUP BY hashtag
 """
+
+
+HASHTAG_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE clean AS ({CLEAN_POSTS}),
+d AS (SELECT list_sort(list_distinct(list_filter(hashtags, lambda x: x IS NOT NULL))) AS tags FROM clean),
+nodes AS (SELECT DISTINCT unnest(tags) AS hashtag FROM d),
+star AS (SELECT DISTINCT tags[1] AS u, unnest(tags[2:]) AS v FROM d WHERE len(tags) > 1),
+edges AS (SELECT u, v FROM star UNION SELECT v, u FROM star),
+reach(node, comp) AS (
+  SELECT hashtag, hashtag FROM nodes
+  UNION
+  SELECT e.v, r.comp FROM reach r JOIN edges e ON e.u = r.node
+),
+lab AS (SELECT node AS hashtag, min(comp) AS component FROM reach GROUP BY node)
+SELECT hashtag, component, (count(*) OVER (PARTITION BY component))::BIGINT AS component_size FROM lab
+"""

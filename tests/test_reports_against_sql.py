@@ -24,6 +24,9 @@ CASES = [
     (hr.hashtag_engagement, hr.HASHTAG_ENGAGEMENT_SQL),
     (hr.user_top_hashtags, hr.USER_TOP_HASHTAGS_SQL),
     (hr.word_counts_all_posts, hr.WORD_COUNTS_ALL_POSTS_SQL),
+    (hr.hashtag_graph_components, hr.HASHTAG_GRAPH_COMPONENTS_SQL),
+    (hr.case_variant_hashtags, hr.CASE_VARIANT_HASHTAGS_SQL),
+    (hr.hashtag_counts, hr.HASHTAG_COUNTS_SQL),
     (cr.weekly_topics, cr.WEEKLY_TOPICS_SQL),
     (cr.weekly_topics_full_last_day, cr.WEEKLY_TOPICS_FULL_LAST_DAY_SQL),
     (cr.event_times, cr.EVENT_TIMES_SQL),
