@@ -113,3 +113,15 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Run the six jobs on the raw posts of ``data_dir``, replacing every output."""
     out = out_dir or session.output_dir(spark, "all_jobs")
     return run(spark, tables.table_path(data_dir, "raw_posts"), out)
+
+
+# The size of each output, from the DuckDB statements of the jobs that write them.
+RUN_ALL_JOBS_SQL = f"""
+SELECT 'clean_posts' AS output, (SELECT count(*) FROM raw_posts)::BIGINT AS rows
+UNION ALL SELECT 'top_hashtags', (SELECT count(*) FROM ({hr.TOP_HASHTAGS_SQL}))::BIGINT
+UNION ALL SELECT 'topic_posts', (SELECT count FROM ({hr.TOPIC_POST_COUNT_SQL}))::BIGINT
+UNION ALL SELECT 'country_counts', (SELECT count(*) FROM ({cr.POSTS_BY_COUNTRY_SQL}))::BIGINT
+UNION ALL SELECT 'weekly_topics', (SELECT count(*) FROM ({cr.WEEKLY_TOPICS_SQL}))::BIGINT
+UNION ALL SELECT 'topic_predictions', (SELECT total FROM ({cj.RAW_TOPIC_CLASSIFIER_METRICS_SQL}))::BIGINT
+UNION ALL SELECT 'classifier_metrics', 1::BIGINT
+"""

@@ -36,3 +36,9 @@ def test_metrics_of_written_predictions_match_the_evaluation(spark, data_dir, sc
     assert (m.total, m.correct) == (e.total, e.correct)
     assert abs(m.accuracy - e.accuracy) < 1e-12
     assert written.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_chain_sizes_match_sql(spark, data_dir, scratch_dir):
+    from tests.compare import assert_same, duck
+
+    assert_same(jobs.run_all_jobs(spark, data_dir, out_dir=f"{scratch_dir}/chain"), duck(data_dir), jobs.RUN_ALL_JOBS_SQL)
