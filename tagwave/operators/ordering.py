@@ -11,17 +11,28 @@ _PART = "_position_part"
 _LOCAL = "_position_local"
 
 
-def global_position(df: DataFrame, order: list, name: str = "position", parts: int | None = None) -> DataFrame:
+# Inputs up to this many rows are numbered by one window in one task.
+ONE_TASK_ROWS = 100_000
+
+
+def global_position(
+    df: DataFrame, order: list, name: str = "position", parts: int | None = None, one_task_rows: int = ONE_TASK_ROWS
+) -> DataFrame:
     """``df`` with ``name``: the 0-based position of each row in the total ``order``.
 
-    Rows are range-partitioned by ``order`` and numbered inside their
-    partition; each partition then adds the number of rows in the partitions
-    before it. Only the per-partition sizes (one row per partition) are
-    combined in one place. ``order`` must be a total order (break ties with a
-    unique column) for positions to be deterministic.
+    ``df`` is materialised once and counted. Up to ``one_task_rows`` rows, a
+    plain window numbers them in one task, whose size is then known to be
+    small. Larger inputs are range-partitioned by ``order`` and numbered inside
+    their partition; each partition then adds the number of rows in the
+    partitions before it, so only per-partition sizes meet in one place.
+    ``order`` must be a total order (break ties with a unique column) for
+    positions to be deterministic.
     """
+    data = session.checkpoint(df)
+    if data.count() <= one_task_rows:
+        return data.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = data.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
     # Range bounds come from a sample; materialise once so that the numbering
     # and the partition sizes below read the very same partitions.
     local = session.checkpoint(

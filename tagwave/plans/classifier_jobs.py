@@ -26,13 +26,13 @@ PREDICTION_COLUMNS = ["id", "text", "topic", "user_description", "label", "predi
 
 
 def materialized_index(docs: DataFrame) -> DataFrame:
-    """The label index, computed once and kept as a reliable checkpoint.
+    """The label index, whose per-topic counts are computed once and kept as a reliable checkpoint.
 
     It has one row per topic and is read by several stages (sizing, labelling,
-    naming predictions); checkpointing it spares each of them a scan of the
+    naming predictions); the checkpoint spares each of them a scan of the
     documents' topic column.
     """
-    return session.checkpoint(clf.label_index(docs))
+    return clf.label_index(docs)
 
 
 class Sizes:
