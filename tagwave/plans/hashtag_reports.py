@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave import schemas, session
@@ -72,16 +72,25 @@ def topic_posts_of(posts: DataFrame) -> DataFrame:
     return nz.with_topic_columns(ht.assign_topics(posts))
 
 
+def write_topic_posts(posts: DataFrame, out_path: str) -> int:
+    """Write the topic posts of clean posts as JSON Lines; returns how many were written.
+
+    The count is observed while the rows are written, so no second scan is needed.
+    """
+    observed = Observation("topic_posts")
+    topics = topic_posts_of(posts).observe(observed, F.count(F.lit(1)).alias("rows"))
+    files.write_json_lines(topics, out_path)
+    written = observed.get["rows"]
+    log.info("wrote %d topic posts to %s", written, out_path)
+    return written
+
+
 def assign_topics_job(spark: SparkSession, clean_path: str, out_path: str) -> int:
     """Read clean posts (JSON Lines or Parquet by suffix), write topic posts as JSON Lines.
 
     Returns the number of topic posts written.
     """
-    posts = files.read_posts(spark, clean_path, schemas.CLEAN_POST)
-    files.write_json_lines(topic_posts_of(posts), out_path)
-    written = files.read_json_lines(spark, out_path, schemas.TOPIC_POST).count()
-    log.info("wrote %d topic posts to %s", written, out_path)
-    return written
+    return write_topic_posts(files.read_posts(spark, clean_path, schemas.CLEAN_POST), out_path)
 
 
 def assign_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,11 +100,8 @@ def assign_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     returns the written table.
     """
     out = out_dir or session.output_dir(spark, "topic_posts")
-    posts = topic_posts_of(clean_posts(spark, data_dir))
-    files.write_json_lines(posts, out)
-    written = files.read_json_lines(spark, out, schemas.TOPIC_POST)
-    log.info("wrote %d topic posts to %s", written.count(), out)
-    return written
+    write_topic_posts(clean_posts(spark, data_dir), out)
+    return files.read_json_lines(spark, out, schemas.TOPIC_POST)
 
 
 def topic_post_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,12 @@ def test_posts_by_country_matches_and_writes_csv(spark, data_dir, scratch_dir):
 def test_assign_topics_matches_and_writes_json(spark, data_dir, scratch_dir):
     df = hr.assign_topics(spark, data_dir, out_dir=f"{scratch_dir}/topic_posts")
     assert_same(df, duck(data_dir), hr.ASSIGN_TOPICS_SQL)
+
+
+def test_observed_topic_count_equals_written_rows(spark, data_dir, scratch_dir):
+    from tagwave import schemas
+    from tagwave.sources import files
+
+    path = f"{scratch_dir}/topics"
+    written = hr.write_topic_posts(hr.clean_posts(spark, data_dir), path)
+    assert written == files.read_json_lines(spark, path, schemas.TOPIC_POST).count() > 0
