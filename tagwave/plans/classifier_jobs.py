@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwave import schemas, session
@@ -216,27 +216,33 @@ def unmatched_test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.where(~F.col("matched")).select("id", "topic", "text", "user_description")
 
 
+METRICS_SCHEMA = "total bigint, correct bigint, accuracy double"
+
+
 def topic_classifier_job(
     spark: SparkSession, topic_posts: DataFrame, out_path: str, single_file: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Train, predict the held-out rows, write them as headed CSV and evaluate.
 
-    Metrics are computed from the written predictions, so the model is not
-    trained twice. Returns ``(predictions, metrics)`` read from what was written.
+    ``total`` and ``correct`` are observed while the predictions are written,
+    so the model is trained once and the output is not read again. Returns
+    ``(predictions, metrics)``: the written predictions and a one-row
+    ``(total, correct, accuracy)``; accuracy is 0.0 when there are no rows.
     """
-    pred = _prediction_rows(Split(topic_posts).predictions())
+    observed = Observation("predictions")
+    pred = _prediction_rows(Split(topic_posts).predictions()).observe(
+        observed,
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+    )
     files.write_csv_report(pred, out_path, ["id"], single_file=single_file)
+    got = observed.get
+    total, correct = int(got.get("total") or 0), int(got.get("correct") or 0)
+    accuracy = correct / total if total else 0.0
+    metrics = spark.createDataFrame([(total, correct, accuracy)], METRICS_SCHEMA)
     written = files.read_csv_report(spark, out_path, schemas.PREDICTION).withColumn(
         "user_description", F.coalesce("user_description", F.lit(""))
     )
-    metrics = written.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
-    ).select(
-        "total",
-        "correct",
-        F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("total").cast("double")), F.lit(0.0)).alias("accuracy"),
-    )
     return written, metrics
 
 
