@@ -3,7 +3,8 @@
 Every operator is a lazy DataFrame transformation built from Spark's own
 functions, so Catalyst can prune columns, push filters into the scan and
 combine aggregates map-side. Jobs under ``tagwave.plans`` read tables from a
-folder, compose the operators and write their outputs.
+folder, compose the operators and write their outputs; ``tagwave.streaming``
+keeps the same results up to date from arriving files.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
