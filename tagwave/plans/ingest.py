@@ -28,15 +28,24 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingest_lines_job(spark: SparkSession, raw_lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write usable lines as clean posts (JSON Lines) and flagged lines to quarantine (Parquet).
 
-    The lines are checked once: the checked table is cut from its lineage in
-    the shared checkpoint folder, then both outputs are filtered from it.
+    Every line is parsed once. The checked table keeps the raw text only for
+    flagged lines and the post fields only for usable ones, so the checkpoint
+    that both outputs read back is about the size of the input.
     """
-    checked = session.checkpoint(lines.check_lines(raw_lines))
-    bad = checked.where(F.col("reason").isNotNull()).select(*KEYS, "line", "reason")
-    good = checked.where(F.col("reason").isNull()).select(*KEYS, *lines.post_fields(F.col("v")))
+    checked = lines.check_lines(raw_lines)
+    good = F.col("reason").isNull()
+    slim = checked.select(
+        *KEYS,
+        "reason",
+        F.when(~good, F.col("line")).alias("line"),
+        *[F.when(good, c) for c in lines.post_fields(F.col("v"))],
+    )
+    slim = session.checkpoint(slim.toDF(*KEYS, "reason", "line", *[f[0] for f in lines.POST_FIELDS]))
+    bad = slim.where(~good).select(*KEYS, "line", "reason")
+    clean = slim.where(good).select(*KEYS, *[f[0] for f in lines.POST_FIELDS])
     files.write_parquet(bad, quarantine_path)
-    files.write_json_lines(good, clean_path)
-    return good
+    files.write_json_lines(clean, clean_path)
+    return clean
 
 
 def normalize_post_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,3 +41,9 @@ def test_parquet_top_hashtags_equals_json_input(spark, data_dir, scratch_dir):
 
     df = pt.parquet_top_hashtags(spark, data_dir, out_dir=scratch_dir)
     assert_same(df, duck(data_dir), hr.TOP_HASHTAGS_SQL)
+
+
+def test_ingest_writes_quarantine_beside_clean_posts(spark, data_dir, scratch_dir):
+    out = f"{scratch_dir}/ingest"
+    ingest.normalize_post_lines(spark, data_dir, out_dir=out)
+    assert_same(spark.read.parquet(f"{out}/quarantine"), duck(data_dir), ingest.QUARANTINE_BAD_LINES_SQL)
