@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions import time as tf
@@ -175,3 +175,18 @@ def user_top_hashtags(posts_with_user: DataFrame, k: int = TOP_PER_USER) -> Data
 def topic_counts_by_country(topic_posts: DataFrame) -> DataFrame:
     """``(country_code, topic, posts)``; a NULL country is its own group."""
     return topic_posts.groupBy("country_code", "topic").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def topic_share_by_week(topic_posts: DataFrame) -> DataFrame:
+    """``(week_start, topic, posts, share)``: each topic's part of a UTC week's topic posts.
+
+    Rows without a readable creation time drop out. Counting is one partial
+    aggregate per (week, topic); the week totals come from the same counts
+    through a window over one row per topic in the week.
+    """
+    timed = with_event_time(topic_posts).where(F.col("event_ts").isNotNull())
+    counts = timed.groupBy(tf.utc_week_start("event_ts").alias("week_start"), "topic").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    week_total = F.sum("posts").over(Window.partitionBy("week_start"))
+    return counts.withColumn("share", F.col("posts") / week_total)

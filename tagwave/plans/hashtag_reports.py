@@ -349,3 +349,17 @@ reach(node, comp) AS (
 lab AS (SELECT node AS hashtag, min(comp) AS component FROM reach GROUP BY node)
 SELECT hashtag, component, (count(*) OVER (PARTITION BY component))::BIGINT AS component_size FROM lab
 """
+
+
+def topic_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of posts per assigned topic, to see topics rise and fall."""
+    return reports.topic_share_by_week(ht.assign_topics(clean_posts(spark, data_dir)))
+
+
+TOPIC_SHARE_BY_WEEK_SQL = f"""
+WITH {TOP_LIST_CTE},
+t AS (SELECT CAST(date_trunc('week', {event_ts()}) AS DATE) AS week_start, topic FROM topics
+      WHERE topic IS NOT NULL AND {event_ts()} IS NOT NULL),
+c AS (SELECT week_start, topic, count(*)::BIGINT AS posts FROM t GROUP BY ALL)
+SELECT week_start, topic, posts, (posts / sum(posts) OVER (PARTITION BY week_start))::DOUBLE AS share FROM c
+"""

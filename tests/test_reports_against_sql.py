@@ -12,6 +12,7 @@ CASES = [
     (hr.top_hashtag_list, hr.TOP_HASHTAG_LIST_SQL),
     (hr.topic_post_count, hr.TOPIC_POST_COUNT_SQL),
     (hr.topic_counts_by_country, hr.TOPIC_COUNTS_BY_COUNTRY_SQL),
+    (hr.topic_share_by_week, hr.TOPIC_SHARE_BY_WEEK_SQL),
     (hr.hashtag_occurrences, hr.HASHTAG_OCCURRENCES_SQL),
     (hr.hashtag_counts_by_day, hr.HASHTAG_COUNTS_BY_DAY_SQL),
     (hr.country_tag_counts, hr.COUNTRY_TAG_COUNTS_SQL),
