@@ -30,7 +30,8 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
     Each id links to the quoted id of its latest delivery. Chains are followed
     by pointer doubling: every round joins each unresolved id with the state of
     the id it currently points to, so a chain of length L resolves in about
-    log2(L) rounds of equi-joins on id. Ids still unresolved when a round makes
+    log2(L) rounds of equi-joins on id. Resolved ids (most posts quote nothing)
+    leave the join and are carried over by a union. Ids still unresolved when a round makes
     no progress sit on, or lead into, a cycle; they get NULL root and depth.
 
     Every round's state is cut from its lineage with ``checkpoint`` (by default
@@ -56,7 +57,9 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
     for _ in range(MAX_DOUBLINGS):
         if pending == 0:
             break
-        s = state.alias("s")
+        # Only unresolved ids move; resolved ones are carried over unchanged.
+        moving = state.where(F.col("ptr").isNotNull()).alias("s")
+        resolved = state.where(F.col("ptr").isNull())
         t = state.select(
             F.col("id").alias("t_id"),
             F.col("ptr").alias("t_ptr"),
@@ -64,17 +67,14 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
             F.col("dist").alias("t_dist"),
             F.col("root_present").alias("t_present"),
         )
-        joined = s.join(t, F.col("s.ptr") == F.col("t_id"), "left")
-        moving = F.col("s.ptr").isNotNull()
-        state = cut(
-            joined.select(
-                F.col("s.id").alias("id"),
-                F.when(moving, F.col("t_ptr")).otherwise(F.col("s.ptr")).alias("ptr"),
-                F.when(moving, F.col("t_root")).otherwise(F.col("s.root")).alias("root"),
-                F.when(moving, F.col("s.dist") + F.col("t_dist")).otherwise(F.col("s.dist")).alias("dist"),
-                F.when(moving, F.col("t_present")).otherwise(F.col("s.root_present")).alias("root_present"),
-            )
+        stepped = moving.join(t, F.col("s.ptr") == F.col("t_id"), "inner").select(
+            F.col("s.id").alias("id"),
+            F.col("t_ptr").alias("ptr"),
+            F.col("t_root").alias("root"),
+            (F.col("s.dist") + F.col("t_dist")).alias("dist"),
+            F.col("t_present").alias("root_present"),
         )
+        state = cut(resolved.unionByName(stepped))
         now = state.where(F.col("ptr").isNotNull()).count()
         if now == pending:
             break
