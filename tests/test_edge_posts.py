@@ -116,3 +116,14 @@ def test_top_per_group_never_exceeds_k(spark, data_dir):
 
     df = hr.top_hashtags_per_country(spark, data_dir)
     assert df.groupBy("country_code").count().agg(F.max("count")).first()[0] <= 5
+
+
+def test_topics_from_a_fixed_list(posts):
+    listed = F.array(F.lit("c"), F.lit("A")).cast("array<string>")
+    got = pairs(ht.assign_topics(posts, listed=listed), "id", "topic")
+    assert got == [(3, "A"), (5, "c"), (6, "c")]
+
+
+def test_case_variants(posts):
+    got = [(r.folded, r.variants, r.occurrences) for r in ht.case_variants(posts).collect()]
+    assert got == [("a", ["A", "a"], 6)]
