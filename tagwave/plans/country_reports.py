@@ -18,8 +18,7 @@ COUNTRY_MORE_THAN = 50
 # First day of the weekly topic report.
 WEEK_START = "03/04/2024"
 
-COUNTRY_COUNTS_HEADER = ["country_code", "count"]
-WEEKLY_TOPICS_HEADER = ["Country", "Topic-of-the-Week", "# of tweets"]
+COUNTRY_COUNTS_SCHEMA = "country_code string, count bigint"
 
 
 def posts_by_country_job(
@@ -35,12 +34,12 @@ def posts_by_country_job(
 def posts_by_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts per country from 03/04/2024 to 03/10/2024 inclusive, countries above 50.
 
-    Written as one headed CSV file to ``out_dir`` (replacing it).
+    Written as one headed CSV file to ``out_dir`` (replacing it); returns the written report.
     """
     report = reports.posts_by_country(clean_posts(spark, data_dir), COUNTRY_START, COUNTRY_END, COUNTRY_MORE_THAN)
     out = out_dir or session.output_dir(spark, "country_counts")
-    files.write_csv_report(report.orderBy(F.desc("count"), "country_code"), out, [F.desc("count"), "country_code"])
-    return report
+    files.write_csv_report(report, out, [F.desc("count"), "country_code"])
+    return files.read_csv_report(spark, out, COUNTRY_COUNTS_SCHEMA)
 
 
 POSTS_BY_COUNTRY_SQL = f"""
