@@ -1,12 +1,13 @@
-"""Connected clusters of hashtags that appear together in a post.
-
-Each post links its distinct tags as a star around its smallest tag, which
-keeps the graph connected exactly as the full pairwise graph would while
-emitting one edge per tag instead of one per pair. Components are then found
-with the alternating large-star / small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014): every round is a
-grouped minimum and an equi-join, and the edge set converges to one star per
-component centred on its smallest tag.
+"""Connected components, and clusters of hashtags that appear together in a post.
+
+Components are found with the alternating large-star / small-star rounds of
+Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every
+round is a grouped minimum and an equi-join, and the edge set converges to one
+star per component centred on its smallest node.
+
+For the clusters, each post links its distinct tags as a star around its smallest
+tag, which keeps the graph connected exactly as the full pairwise graph would
+while emitting one edge per tag instead of one per pair.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import session
-
-MAX_ROUNDS = 100
+from tagwave.operators.joins import join_hot
 
 
 def tag_edges(posts: DataFrame) -> DataFrame:
@@ -35,14 +35,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = join_hot(d.where(F.col("v") > F.col("u")), m, "u", "inner").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(F.col("u") != F.col("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges).where(F.col("v") < F.col("u"))
     m = d.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    leaves = join_hot(d, m, "u", "inner").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     out = leaves.unionByName(centre)
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(F.col("u") != F.col("v")).distinct()
@@ -58,28 +58,33 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row[0], row[1])
 
 
-def components(posts: DataFrame, checkpoint=None) -> DataFrame:
-    """``(hashtag, component, component_size)``; ``component`` is the smallest tag of the cluster.
+def connect(edges: DataFrame, checkpoint=None) -> DataFrame:
+    """``(node, component)`` for undirected edges ``(u, v)`` with ``u < v``.
 
-    Every round's edges are cut from their lineage with ``checkpoint`` (by
-    default a reliable checkpoint in the shared folder); without it the plan
-    of round ``r`` would nest all earlier rounds.
+    ``component`` is the smallest node that a node is connected to. Nodes that are
+    the smallest of their component, or have no edge, are not listed. Rounds go
+    on until nothing changes. Each round's edges are cut from their lineage with
+    ``checkpoint`` (by default a reliable checkpoint in the shared folder);
+    without it the plan of round ``r`` would nest all earlier rounds.
     """
     cut = checkpoint or session.checkpoint
-    nodes = posts.select(F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull()).distinct()
-    edges = cut(tag_edges(posts))
-    mark = _fingerprint(edges)
-    for _ in range(MAX_ROUNDS):
+    edges = cut(edges)
+    mark, settled = _fingerprint(edges), False
+    while not settled:
         nxt = cut(_small_star(_large_star(edges)))
         nxt_mark = _fingerprint(nxt)
-        same = nxt_mark == mark and nxt.exceptAll(edges).limit(1).count() == 0 and edges.exceptAll(nxt).limit(1).count() == 0
+        settled = nxt_mark == mark and nxt.exceptAll(edges).isEmpty() and edges.exceptAll(nxt).isEmpty()
         edges, mark = nxt, nxt_mark
-        if same:
-            break
-    # Converged: every edge joins a tag to the smallest tag of its component.
-    centre = edges.groupBy(F.col("v").alias("hashtag")).agg(F.min("u").alias("component"))
+    # Settled: every edge joins a node to the smallest node of its component.
+    return edges.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
+
+
+def components(posts: DataFrame, checkpoint=None) -> DataFrame:
+    """``(hashtag, component, component_size)``; ``component`` is the smallest tag of the cluster."""
+    nodes = posts.select(F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull()).distinct()
+    centre = connect(tag_edges(posts), checkpoint).withColumnRenamed("node", "hashtag")
     labelled = nodes.join(centre, "hashtag", "left").select(
         "hashtag", F.coalesce("component", "hashtag").alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("hashtag", "component", "component_size")
+    return join_hot(labelled, sizes, "component", "inner").select("hashtag", "component", "component_size")
