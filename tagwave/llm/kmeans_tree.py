@@ -143,7 +143,7 @@ def nearest(vectors: DataFrame, vector: Column, is_query: Column, k: int, recall
     def visited(points: pa.Array) -> pa.Array:
         return pa.array(shared.value.visits(_points(points), visits), pa.list_(pa.int64()))
 
-    asked = rows.where(is_query).select(F.explode(visited("vector")).alias("bin"), "vec_id", "vector")
+    asked = rows.where(is_query).select(F.explode_outer(visited("vector")).alias("bin"), "vec_id", "vector")
     return neighbours.search_blocks(asked, filed, k, score_leaf)
 
 

@@ -71,7 +71,8 @@ def pack_documents(
     """
     key, body = (F.col(c) if isinstance(c, str) else c for c in (doc_id, text))
     pieces = _pieces(tokenizer_path, end_id, longest)
-    rows = docs.select(key.alias("doc_id"), pieces(body).alias("pieces")).select("doc_id", F.explode("pieces").alias("piece"))
+    # Every document has a piece. A plain explode would add a filter for that, and with it a second encoding.
+    rows = docs.select(key.alias("doc_id"), pieces(body).alias("pieces")).select("doc_id", F.explode_outer("pieces").alias("piece"))
     return (
         rows.select("doc_id", "piece.*")
         .sortWithinPartitions("length")

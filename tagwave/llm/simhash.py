@@ -114,8 +114,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
         found = [linked_groups(g, max_distance) for g in np.split(values, ends[:-1])]
         return pa.array(found, pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64())])))
 
-    pairs = postings.where(F.size("prints") > 1).select(F.explode(links("prints")).alias("link"))
-    return pairs.select("link.*").distinct()
+    # A plain explode would add a filter on its input, and with it a second search.
+    pairs = postings.where(F.size("prints") > 1).select(F.explode_outer(links("prints")).alias("link"))
+    return pairs.select("link.*").where(F.col("u").isNotNull()).distinct()
 
 
 def near_duplicates(
