@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagwave.functions import split as sp
 from tagwave.functions import text as tx
+from tagwave.operators.joins import join_hot
 from tagwave.operators.ordering import global_position
 
 MODEL_WORDS = 200
@@ -96,7 +97,7 @@ def train(train_docs: DataFrame, n: int = MODEL_WORDS) -> DataFrame:
 
 
 def score(
-    test_tokens: DataFrame, model: DataFrame, keys: tuple = ("id", "actual_label"), small_model: bool = False
+    test_tokens: DataFrame, model: DataFrame, keys: tuple = ("id",), small_model: bool = False
 ) -> DataFrame:
     """``(keys..., candidate_label, matching_words, total_weight)`` for every matching label.
 
@@ -111,7 +112,7 @@ def score(
     )
 
 
-def best_label(scores: DataFrame, keys: tuple = ("id", "actual_label")) -> DataFrame:
+def best_label(scores: DataFrame, keys: tuple = ("id",)) -> DataFrame:
     """``(keys..., predicted_label, confidence)``: highest total weight, ties to the smaller label.
 
     Taken as the maximum of ``(total_weight, -label)`` per key, an aggregate with
@@ -130,16 +131,12 @@ def predict(
 ) -> DataFrame:
     """One prediction per test row: the docs' columns plus ``prediction`` and ``matched``.
 
-    With ``fallback="label"`` a row matching no model word is given its true
+    Rows that share an id pool their tokens and get one prediction, whatever their
+    labels. With ``fallback="label"`` a row matching no model word is given its true
     label (and so counts as correct); with ``fallback=None`` it stays NULL.
     """
-    toks = tokens(test_docs.select("id", F.col("label").alias("actual_label"), "text", "user_description"), "id", "actual_label")
-    best = best_label(score(toks, model, small_model=small_model)).select(
-        F.col("id").alias("_best_id"), F.col("actual_label").alias("_best_label"), "predicted_label"
-    )
-    joined = test_docs.join(
-        best, (F.col("id") == F.col("_best_id")) & (F.col("label") == F.col("_best_label")), "left"
-    )
+    best = best_label(score(tokens(test_docs, "id"), model, small_model=small_model)).select("id", "predicted_label")
+    joined = join_hot(test_docs, best, "id")
     pred = F.col("predicted_label")
     if fallback == "label":
         pred = F.coalesce(pred, F.col("label"))

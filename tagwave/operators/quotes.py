@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import session
-
 from tagwave.operators.dedup import latest_per_id
-
-MAX_DOUBLINGS = 64
+from tagwave.operators.joins import join_hot
 
 
 def quote_counts(raw: DataFrame) -> DataFrame:
@@ -41,22 +39,29 @@ def quote_chains(raw: DataFrame, checkpoint=None) -> DataFrame:
     links = latest_per_id(raw.select("id", "received_at", "quoted_status_id")).select(
         "id", F.col("quoted_status_id").alias("q")
     )
-    present = links.select(F.col("id").alias("q"), F.lit(True).alias("q_present"))
+    cut = checkpoint or session.checkpoint
+    links = cut(links)
+    # Most posts quote nothing. They are their own root and stay out of the join, where they would all share the key NULL.
+    alone = links.where(F.col("q").isNull()).select(
+        "id",
+        F.lit(None).cast("bigint").alias("ptr"),
+        F.col("id").alias("root"),
+        F.lit(0).cast("bigint").alias("dist"),
+        F.lit(True).alias("root_present"),
+    )
     # Resolved state: root known. Pending state: (id, ptr, dist) with ptr a present id.
-    step = links.join(present, "q", "left")
-    state = step.select(
+    present = links.select(F.col("id").alias("q"), F.lit(True).alias("q_present"))
+    quoting = join_hot(links.where(F.col("q").isNotNull()), present, "q").select(
         "id",
         F.when(F.col("q_present").isNotNull(), F.col("q")).alias("ptr"),
-        F.when(F.col("q").isNull(), F.col("id")).when(F.col("q_present").isNull(), F.col("q")).alias("root"),
-        F.when(F.col("q").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-        F.when(F.col("q").isNull(), F.lit(True)).otherwise(F.coalesce("q_present", F.lit(False))).alias("root_present"),
+        F.when(F.col("q_present").isNull(), F.col("q")).alias("root"),
+        F.lit(1).cast("bigint").alias("dist"),
+        F.coalesce("q_present", F.lit(False)).alias("root_present"),
     )
-    cut = checkpoint or session.checkpoint
+    state = alone.unionByName(quoting)
     state = cut(state)
     pending = state.where(F.col("ptr").isNotNull()).count()
-    for _ in range(MAX_DOUBLINGS):
-        if pending == 0:
-            break
+    while pending:
         # Only unresolved ids move; resolved ones are carried over unchanged.
         moving = state.where(F.col("ptr").isNotNull()).alias("s")
         resolved = state.where(F.col("ptr").isNull())

@@ -17,6 +17,7 @@ from tagwave.functions import text as tx
 from tagwave.operators import classifier as clf
 from tagwave.operators import hashtags as ht
 from tagwave.operators import normalize as nz
+from tagwave.operators.joins import join_hot
 from tagwave.plans.sql_parts import murmur_sql
 from tagwave.sources import files, tables
 
@@ -132,21 +133,22 @@ def label_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _test_tokens(s: Split) -> DataFrame:
-    test = s.test_docs.select("id", F.col("label").alias("actual_label"), "text", "user_description")
-    return clf.tokens(test, "id", "actual_label")
+def _for_each_label(s: Split, per_id: DataFrame) -> DataFrame:
+    """Results of held-out ids, once for each ``actual_label`` that an id's rows carry."""
+    labels = s.test_docs.select("id", F.col("label").alias("actual_label")).distinct()
+    return labels.join(per_id, "id")
 
 
 def label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches and summed weight per held-out id, actual label and candidate label."""
+    """Matches and summed weight per held-out id, actual label and candidate label; rows sharing an id pool their tokens."""
     s = _split(spark, data_dir)
-    return clf.score(_test_tokens(s), s.model(), small_model=s.sizes.small_model)
+    return _for_each_label(s, clf.score(clf.tokens(s.test_docs, "id"), s.model(), small_model=s.sizes.small_model))
 
 
 def best_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest-scoring label of each held-out id with at least one match."""
     s = _split(spark, data_dir)
-    return clf.best_label(clf.score(_test_tokens(s), s.model(), small_model=s.sizes.small_model))
+    return _for_each_label(s, clf.best_label(clf.score(clf.tokens(s.test_docs, "id"), s.model(), small_model=s.sizes.small_model)))
 
 
 def _prediction_rows(pred: DataFrame) -> DataFrame:
@@ -248,7 +250,7 @@ def topic_classifier_job(
 
 def topic_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hash-split train and predict; write predictions as one headed CSV file and log the metrics."""
-    out = out_dir or session.output_dir(spark, "topic_predictions")
+    out = out_dir or session.output_dir(spark, "topic_predictions", data_dir)
     pred, metrics = topic_classifier_job(spark, tables.topic_posts(spark, data_dir), out)
     m = metrics.first()
     log.info("predictions %d, correct %d, accuracy %.4f", m["total"], m["correct"], m["accuracy"])
@@ -268,7 +270,8 @@ def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A raw row is identified by its delivery ``(id, received_at)`` up to exact
     copies. Token matches are summed per delivery, so copies pool their
-    tokens; dividing by the number of copies gives each row its own score.
+    tokens; dividing by the number of copies gives each row its own score. Each
+    delivery then returns as often as it was copied.
     Only keys and tokens are shuffled, never the post text.
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
@@ -279,19 +282,19 @@ def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ("id", "received_at")
     toks = raw.select(*keys, F.explode(tx.words(tx.document_text("text", "user.description"))).alias("word"))
     scores = clf.score(toks, model, keys=keys, small_model=sizes.small_model)
-    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    best = clf.best_label(scores, keys=keys).join(copies, list(keys))
+    best = clf.best_label(scores, keys=keys)
     names = index.select(F.col("label").alias("predicted_label"), F.col("topic").alias("predicted_topic"))
     named = best.join(clf.broadcast_if(names, sizes.small_index), "predicted_label").select(
-        *keys, "predicted_topic", (F.col("confidence") / F.col("copies")).cast("bigint").alias("score")
+        *keys, "predicted_topic", "confidence"
     )
-    out = raw.select(*keys).join(named, list(keys), "left")
-    return out.select("id", "predicted_topic", F.coalesce("score", F.lit(0)).cast("bigint").alias("score"))
+    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    rows = copies.join(named, list(keys), "left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    return rows.select("id", "predicted_topic", F.coalesce(F.expr("confidence div copies"), F.lit(0)).alias("score"))
 
 
 def score_unlabelled_posts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write predictions for all raw posts as Parquet and return the written table."""
-    out = out_dir or session.output_dir(spark, "raw_post_topics")
+    out = out_dir or session.output_dir(spark, "raw_post_topics", data_dir)
     files.write_parquet(score_unlabelled_posts(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -321,18 +324,14 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int =
     ).where(F.col("word_count") > 0)
     w = Window.partitionBy("fold", "label").orderBy(F.desc("word_count"), F.asc("word"))
     model = expanded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= clf.MODEL_WORDS)
-    test_toks = toks.select("fold", "id", F.col("label").alias("actual_label"), "word")
+    test_toks = toks.select("fold", "id", "word")
     m = clf.broadcast_if(model.select("fold", "word", F.col("label").alias("candidate_label"), "word_count"), sizes.small_model)
-    scores = test_toks.join(m, ["fold", "word"]).groupBy("fold", "id", "actual_label", "candidate_label").agg(
+    scores = test_toks.join(m, ["fold", "word"]).groupBy("fold", "id", "candidate_label").agg(
         F.count(F.lit(1)).alias("matching_words"), F.sum("word_count").cast("bigint").alias("total_weight")
     )
-    best = clf.best_label(scores, keys=("fold", "id", "actual_label"))
-    best = best.select(
-        F.col("fold").alias("_fold"), F.col("id").alias("_id"), F.col("actual_label").alias("_label"), "predicted_label"
-    )
-    rows = lab.select("fold", "id", "label")
-    cond = (F.col("fold") == F.col("_fold")) & (F.col("id") == F.col("_id")) & (F.col("label") == F.col("_label"))
-    pred = rows.join(best, cond, "left").select("fold", "label", "predicted_label")
+    # An id lies in one fold, so the id alone names its prediction.
+    best = clf.best_label(scores, keys=("fold", "id")).select("id", "predicted_label")
+    pred = join_hot(lab.select("fold", "id", "label"), best, "id").select("fold", "label", "predicted_label")
     return pred.groupBy("fold").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("predicted_label") == F.col("label")).alias("correct"),
@@ -361,14 +360,17 @@ tok AS (SELECT * FROM tok_all WHERE length(word) > 2),
 wc AS (SELECT label, word, count(*)::BIGINT AS word_count FROM tok WHERE train GROUP BY ALL),
 model AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY word_count DESC, word)::INTEGER AS rank FROM wc)
           WHERE rank <= 200),
-scores AS (SELECT t.id, t.label AS actual_label, m.label AS candidate_label, count(*)::BIGINT AS matching_words,
-                  sum(m.word_count)::BIGINT AS total_weight
-           FROM tok t JOIN model m USING (word) WHERE NOT t.train GROUP BY ALL),
-best AS (SELECT id, actual_label, candidate_label AS predicted_label, total_weight AS confidence FROM
-         (SELECT *, row_number() OVER (PARTITION BY id, actual_label ORDER BY total_weight DESC, candidate_label) AS r FROM scores)
-         WHERE r = 1),
+id_scores AS (SELECT t.id, m.label AS candidate_label, count(*)::BIGINT AS matching_words,
+                     sum(m.word_count)::BIGINT AS total_weight
+              FROM tok t JOIN model m USING (word) WHERE NOT t.train GROUP BY ALL),
+id_best AS (SELECT id, candidate_label AS predicted_label, total_weight AS confidence FROM
+            (SELECT *, row_number() OVER (PARTITION BY id ORDER BY total_weight DESC, candidate_label) AS r FROM id_scores)
+            WHERE r = 1),
+id_labels AS (SELECT DISTINCT id, label AS actual_label FROM split WHERE NOT train),
+scores AS (SELECT * FROM id_labels JOIN id_scores USING (id)),
+best AS (SELECT * FROM id_labels JOIN id_best USING (id)),
 pred AS (SELECT s.id, s.text, s.topic, s.user_description, s.label, b.predicted_label
-         FROM split s LEFT JOIN best b ON s.id = b.id AND s.label = b.actual_label WHERE NOT s.train)
+         FROM split s LEFT JOIN id_best b USING (id) WHERE NOT s.train)
 """
 
 LABELLED_POSTS_SQL = f"WITH {CLASSIFIER_CTES} SELECT id, text, topic, user_description, label FROM lab"
@@ -422,12 +424,12 @@ folds AS (SELECT range AS f FROM range(10)),
 fwc AS (SELECT folds.f AS fold, t.label, t.word, count(*)::BIGINT AS word_count FROM folds JOIN fw t ON t.fold <> folds.f GROUP BY ALL),
 fmodel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, label ORDER BY word_count DESC, word) AS rank FROM fwc)
            WHERE rank <= 200),
-fscores AS (SELECT t.fold, t.id, t.label AS actual_label, m.label AS cand, sum(m.word_count) AS tw
+fscores AS (SELECT t.fold, t.id, m.label AS cand, sum(m.word_count) AS tw
             FROM fw t JOIN fmodel m ON m.fold = t.fold AND m.word = t.word GROUP BY ALL),
-fbest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, id, actual_label ORDER BY tw DESC, cand) AS r FROM fscores)
+fbest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fold, id ORDER BY tw DESC, cand) AS r FROM fscores)
           WHERE r = 1),
 fpred AS (SELECT abs(s.h % 10) AS fold, s.label, b.cand FROM hashed s
-          LEFT JOIN fbest b ON b.fold = abs(s.h % 10) AND b.id = s.id AND b.actual_label = s.label)
+          LEFT JOIN fbest b ON b.fold = abs(s.h % 10) AND b.id = s.id)
 SELECT fold::INTEGER AS fold, count(*)::BIGINT AS total, count(*) FILTER (WHERE cand = label)::BIGINT AS correct,
        count(*) FILTER (WHERE cand IS NULL)::BIGINT AS unmatched,
        (count(*) FILTER (WHERE cand = label) / count(*))::DOUBLE AS accuracy

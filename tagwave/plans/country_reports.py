@@ -27,7 +27,7 @@ def posts_by_country_job(
     """Country report from stored clean posts, written as one headed CSV file."""
     posts = files.read_posts(spark, clean_path, schemas.CLEAN_POST)
     report = reports.posts_by_country(posts, start, end, more_than)
-    files.write_csv_report(report, out_path, ["count", "country_code"])
+    files.write_csv_report(report, out_path, [F.desc("count"), "country_code"])
     return report
 
 
@@ -37,7 +37,7 @@ def posts_by_country(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Written as one headed CSV file to ``out_dir`` (replacing it); returns the written report.
     """
     report = reports.posts_by_country(clean_posts(spark, data_dir), COUNTRY_START, COUNTRY_END, COUNTRY_MORE_THAN)
-    out = out_dir or session.output_dir(spark, "country_counts")
+    out = out_dir or session.output_dir(spark, "country_counts", data_dir)
     files.write_csv_report(report, out, [F.desc("count"), "country_code"])
     return files.read_csv_report(spark, out, COUNTRY_COUNTS_SCHEMA)
 

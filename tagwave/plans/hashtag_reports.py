@@ -99,7 +99,7 @@ def assign_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes them as JSON Lines to ``out_dir`` (replacing it), logs the count and
     returns the written table.
     """
-    out = out_dir or session.output_dir(spark, "topic_posts")
+    out = out_dir or session.output_dir(spark, "topic_posts", data_dir)
     write_topic_posts(clean_posts(spark, data_dir), out)
     return files.read_json_lines(spark, out, schemas.TOPIC_POST)
 

@@ -20,7 +20,7 @@ def read_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every raw line that is not a usable post, with its reason, written to a quarantine table."""
-    out = out_dir or session.output_dir(spark, "quarantine_lines")
+    out = out_dir or session.output_dir(spark, "quarantine_lines", data_dir)
     files.write_parquet(lines.quarantine(tables.post_lines(spark, data_dir), *KEYS), out)
     return spark.read.parquet(out)
 
@@ -50,7 +50,7 @@ def ingest_lines_job(spark: SparkSession, raw_lines: DataFrame, clean_path: str,
 
 def normalize_post_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean posts from raw lines, with flagged lines quarantined; returns the written clean posts."""
-    base = out_dir or session.output_dir(spark, "ingest")
+    base = out_dir or session.output_dir(spark, "ingest", data_dir)
     clean_path, quarantine_path = f"{base}/clean_posts", f"{base}/quarantine"
     ingest_lines_job(spark, tables.post_lines(spark, data_dir), clean_path, quarantine_path)
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())] + CLEAN_POST.fields)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tagwave import schemas, session
 from tagwave.operators import hashtags as ht
+from tagwave.operators import normalize as nz
 from tagwave.operators import reports
 from tagwave.plans import classifier_jobs as cj
 from tagwave.plans import country_reports as cr
@@ -56,8 +57,7 @@ def run(
 
     pt.normalize_job(spark, raw_path, clean_path)
 
-    clean = files.read_json_lines(spark, clean_path, schemas.CLEAN_POST)
-    top = ht.top_hashtags(clean)
+    top, _ = top_hashtags_of(spark, clean_path)
     files.write_csv_report(top, paths["top_hashtags"], [F.desc("count"), "hashtag"])
 
     written = hr.assign_topics_job(spark, clean_path, paths["topic_posts"])
@@ -65,13 +65,10 @@ def run(
 
     cr.posts_by_country_job(spark, clean_path, paths["country_counts"], country_start, country_end)
 
-    weekly = reports.weekly_topics(clean, week_start).select(
-        F.col("country_code").alias("Country"), F.col("hashtag").alias("Topic-of-the-Week"), F.col("count").alias("# of tweets")
-    )
-    files.write_csv_report(weekly, paths["weekly_topics"], ["Country", F.desc("# of tweets"), "Topic-of-the-Week"])
+    weekly_topics_job(spark, clean_path, paths["weekly_topics"], week_start)
 
     topic_posts = files.read_json_lines(spark, paths["topic_posts"], schemas.TOPIC_POST)
-    _, metrics = cj.topic_classifier_job(spark, topic_posts, paths["topic_predictions"])
+    _, metrics = cj.topic_classifier_job(spark, topic_posts, paths["topic_predictions"], single_file=False)
     files.write_csv_report(metrics, paths["classifier_metrics"])
 
     return output_sizes(spark, paths)
@@ -111,7 +108,7 @@ def output_sizes(spark: SparkSession, paths: dict) -> DataFrame:
 
 def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the six jobs on the raw posts of ``data_dir``, replacing every output."""
-    out = out_dir or session.output_dir(spark, "all_jobs")
+    out = out_dir or session.output_dir(spark, "all_jobs", data_dir)
     return run(spark, tables.table_path(data_dir, "raw_posts"), out)
 
 
@@ -125,3 +122,43 @@ UNION ALL SELECT 'weekly_topics', (SELECT count(*) FROM ({cr.WEEKLY_TOPICS_SQL})
 UNION ALL SELECT 'topic_predictions', (SELECT total FROM ({cj.RAW_TOPIC_CLASSIFIER_METRICS_SQL}))::BIGINT
 UNION ALL SELECT 'classifier_metrics', 1::BIGINT
 """
+
+
+def top_hashtags_of(spark: SparkSession, clean_path: str, k: int = 20) -> tuple[DataFrame, str]:
+    """The ``k`` most used tags of stored clean posts, as a table and as one string in rank order.
+
+    ``clean_path`` ends in ``.json`` or ``.parquet``; any other suffix raises before anything is read.
+    """
+    top = ht.top_hashtags(files.read_posts(spark, clean_path, schemas.CLEAN_POST), k)
+    rows = top.collect()  # at most k rows
+    return spark.createDataFrame(rows, top.schema), ", ".join(r.hashtag for r in rows)
+
+
+def top_hashtags_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the clean posts as JSON Lines and as Parquet and reports the top tags of each copy."""
+    out = out_dir or session.run_dir(spark, "published_posts")
+    clean = nz.normalize(tables.raw_posts(spark, data_dir))
+    files.write_json_lines(clean, f"{out}/clean_posts.json")
+    files.write_parquet(clean, f"{out}/clean_posts.parquet")
+    reports_by_format = []
+    for kind in ("json", "parquet"):
+        top, listed = top_hashtags_of(spark, f"{out}/clean_posts.{kind}")
+        log.info("top hashtags (%s): %s", kind, listed)
+        reports_by_format.append(top.select(F.lit(kind).alias("input_format"), "hashtag", "count"))
+    return reports_by_format[0].unionByName(reports_by_format[1])
+
+
+TOP_HASHTAGS_JOB_SQL = f"""
+WITH top AS ({hr.TOP_HASHTAGS_SQL})
+SELECT f AS input_format, hashtag, count FROM top CROSS JOIN (SELECT unnest(['json', 'parquet']) AS f)
+"""
+
+
+def weekly_topics_job(spark: SparkSession, clean_path: str, out_path: str, start: str = cr.WEEK_START) -> DataFrame:
+    """Topics of the week from stored clean posts (by suffix), written as one headed CSV file; returns the report."""
+    posts = files.read_posts(spark, clean_path, schemas.CLEAN_POST)
+    weekly = reports.weekly_topics(posts, start).select(
+        F.col("country_code").alias("Country"), F.col("hashtag").alias("Topic-of-the-Week"), F.col("count").alias("# of tweets")
+    )
+    files.write_csv_report(weekly, out_path, ["Country", F.desc("# of tweets"), "Topic-of-the-Week"])
+    return weekly

@@ -33,7 +33,7 @@ def normalize_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFram
 
 def normalize_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean posts of the raw posts, written as JSON Lines and read back with the declared schema."""
-    out = out_dir or session.output_dir(spark, "clean_posts")
+    out = out_dir or session.output_dir(spark, "clean_posts", data_dir)
     return normalize_job(spark, tables.table_path(data_dir, "raw_posts"), out)
 
 
@@ -83,24 +83,34 @@ SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY id ORDER BY received
 
 # Deliveries received before this instant form the existing table; the rest is the batch.
 UPSERT_CUTOFF = _dt.datetime(2024, 3, 16, tzinfo=_dt.timezone.utc)
-UPSERT_BUCKETS = 16
+# A bucket of the keyed table holds about so many rows: what one task writes.
+BUCKET_ROWS = 1_000_000
 
+KEYED_SCHEMA = T.StructType(
+    CLEAN_WITH_RECEIPT.fields + [T.StructField("buckets", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+)
 
-def write_keyed_table(df: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) -> None:
-    """Store one row per id, partitioned by a hash bucket of the id."""
-    keyed = df.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    keyed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
+def _keyed(df: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    return df.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
 
-KEYED_SCHEMA = T.StructType(CLEAN_WITH_RECEIPT.fields + [T.StructField("bucket", T.IntegerType())])
+
+def write_keyed_table(df: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Store one row per id in hash buckets of the id, as many as the data needs.
+
+    The number of buckets is part of the folder names, so a merge finds it there.
+    """
+    buckets = max(1, -(-df.count() // bucket_rows))
+    _keyed(df, buckets).repartition("bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed clean post table at ``path``, with its ``bucket`` column."""
+    """The keyed clean post table at ``path``, with its ``buckets`` and ``bucket`` columns."""
     return spark.read.schema(KEYED_SCHEMA).parquet(path)
 
 
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> None:
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of deliveries into the keyed table at ``path``, in place.
 
     Only the hash buckets the batch touches are read and rewritten (dynamic
@@ -108,8 +118,12 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
     folder before the overwrite, so the write never reads the files it replaces.
     Merging the same batch again changes nothing.
     """
-    batch = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
     existing = read_keyed_table(spark, path)
+    first = existing.select("buckets").first()
+    if first is None:
+        write_keyed_table(dedup.latest_per_id(batch), path)
+        return
+    batch = _keyed(batch, first.buckets)
     touched = batch.select("bucket").distinct()
     current = existing.join(touched, "bucket", "left_semi")
     merged = session.checkpoint(dedup.merge_latest(current, batch.select(*current.columns)))
@@ -117,7 +131,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int =
         merged.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("buckets", "bucket")
         .parquet(path)
     )
 
@@ -130,7 +144,7 @@ def upsert_clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
     after = posts.where(F.col("received_at") >= F.lit(UPSERT_CUTOFF))
     write_keyed_table(dedup.latest_per_id(before), path)
     merge_batch(spark, path, after)
-    return read_keyed_table(spark, path).drop("bucket")
+    return read_keyed_table(spark, path).drop("buckets", "bucket")
 
 
 FIRST_DELIVERY_PER_ID_SQL = f"""

@@ -57,7 +57,7 @@ FROM raw_posts GROUP BY id HAVING count(*) > 1
 
 def bad_created_at(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows whose creation time is present but unreadable, written to a quarantine table."""
-    out = out_dir or session.output_dir(spark, "quarantine_created_at")
+    out = out_dir or session.output_dir(spark, "quarantine_created_at", data_dir)
     files.write_parquet(quality.bad_created_at(tables.raw_posts(spark, data_dir)), out)
     return spark.read.parquet(out)
 

@@ -7,6 +7,7 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -44,9 +45,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tagwave/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """The stable output folder of a job, replaced by each run."""
-    return f"{shared_dir(spark)}/tagwave/out/{name}"
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The stable output folder of a job on one input folder, replaced by each run on that folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tagwave/out/{name}-{source}"
 
 
 def checkpoint(df):

@@ -44,8 +44,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 # CSV dialect that survives any text: every field quoted, quotes doubled, no
-# trimming, and NULL written as an unquoted \N so that '' and NULL stay apart.
-# (A text field holding exactly \N reads back as NULL.)
+# trimming. CSV has no NULL: a NULL text is written like '' and reads back as ''.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -54,7 +53,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": "\\N",
+    "nullValue": "",
     "lineSep": "\n",
 }
 CSV_READ_OPTIONS = {
@@ -64,7 +63,8 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "",
+    "emptyValue": "",
     "mode": "FAILFAST",
 }
 
@@ -87,9 +87,12 @@ def write_csv_report(df: DataFrame, path: str, order_by: list | None = None, sin
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv_report`` with a declared schema (quoted newlines allowed)."""
+    """Read CSV written by ``write_csv_report`` with a declared schema (quoted newlines allowed).
+
+    Every text comes back as it was; a NULL text comes back as ''.
+    """
     reader = spark.read.schema(schema)
     for k, v in CSV_READ_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)
-    return reader.csv(path)
+    return reader.csv(path).na.fill("")

@@ -62,6 +62,24 @@ def _type_ok(v: Column) -> Column:
     return ok
 
 
+def _nested_types_ok(v: Column) -> Column:
+    """Whether the country code, the author's description and the tag texts are strings or null, and the tags a list of objects."""
+    is_text = lambda value: F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    tags = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
+    tag_ok = lambda tag: F.coalesce(
+        F.schema_of_variant(tag).startswith("OBJECT<") & is_text(F.try_variant_get(tag, "$.text", "variant"))
+        | (F.schema_of_variant(tag) == "VOID"),
+        F.lit(True),
+    )
+    tags_type = F.schema_of_variant(F.try_variant_get(v, "$.entities.hashtags", "variant"))
+    return (
+        is_text(F.try_variant_get(v, "$.place.country_code", "variant"))
+        & is_text(F.try_variant_get(v, "$.user.description", "variant"))
+        & F.coalesce(tags_type.startswith("ARRAY<") | (tags_type == "VOID"), F.lit(True))
+        & F.coalesce(F.forall(tags, tag_ok), F.lit(True))
+    )
+
+
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with ``v`` (the parsed object or NULL) and ``reason`` (NULL when usable)."""
     line = F.col(line_col)
@@ -70,13 +88,13 @@ def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # The parser stops after the first value, so the line is parsed wrapped in
     # brackets: trailing text is then a syntax error or a second element.
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    parsed = nonblank.withColumn("_w", wrapped).withColumn("v", F.variant_get(F.col("_w"), "$[0]", "variant"))
+    # A generated column is computed once; the optimiser would repeat a plain one in every check and filter.
+    parsed = nonblank.withColumn("_w", F.explode_outer(F.array(wrapped))).withColumn("v", F.variant_get(F.col("_w"), "$[0]", "variant"))
     whole = (
         body.startswith("{")
         & body.endswith("}")
         & F.col("_w").isNotNull()
         & F.variant_get(F.col("_w"), "$[1]", "variant").isNull()
-        & F.schema_of_variant(F.col("v")).startswith("OBJECT<")
     )
     reason = (
         F.when(~F.coalesce(whole, F.lit(False)), F.lit("invalid_json"))
@@ -105,11 +123,13 @@ def post_fields(v: Column) -> list:
 def read_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """Permissive read: one row per non-blank line, post fields NULL when ``bad``.
 
-    ``bad`` marks invalid JSON and wrong field types; stream notices are not
-    bad, and simply have no post fields.
+    ``bad`` marks invalid JSON and wrong field types, those of nested fields
+    included; stream notices are not bad, and simply have no post fields.
     """
     checked = check_lines(lines)
-    bad = F.coalesce(F.col("reason").isin("invalid_json", "wrong_type"), F.lit(False))
+    bad = F.coalesce(F.col("reason").isin("invalid_json", "wrong_type"), F.lit(False)) | ~F.coalesce(
+        _nested_types_ok(F.col("v")), F.lit(True)
+    )
     usable = F.when(~bad, F.col("v"))
     return checked.select(*keys, *post_fields(usable), bad.alias("bad"))
 

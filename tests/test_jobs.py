@@ -42,3 +42,10 @@ def test_chain_sizes_match_sql(spark, data_dir, scratch_dir):
     from tests.compare import assert_same, duck
 
     assert_same(jobs.run_all_jobs(spark, data_dir, out_dir=f"{scratch_dir}/chain"), duck(data_dir), jobs.RUN_ALL_JOBS_SQL)
+
+
+def test_written_country_report_falls_by_count(spark, data_dir, scratch_dir):
+    out = f"{scratch_dir}/ordered"
+    jobs.run_all_jobs(spark, data_dir, out_dir=out)
+    counts = [r["count"] for r in spark.read.option("header", "true").schema(jobs.COUNTRY_SCHEMA).csv(f"{out}/country_counts").collect()]
+    assert len(counts) > 1 and counts == sorted(counts, reverse=True)
