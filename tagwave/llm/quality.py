@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tagwave.llm import tables
+
 BLOCK = 1024
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
-#: The fit sees so many blocks per label and so many scored texts at most, however many labels there are.
-SAMPLE_BLOCKS = 12_000
-SAMPLE_TEXTS = 20_000
+#: The fit sees so many texts per label, and of these so many blocks in a dictionary, however many labels there are.
+SAMPLE_TEXTS = 8_000
+SAMPLE_BLOCKS = 10_000
 
 
 def blocks(text: str | None) -> list[bytes]:
@@ -95,15 +97,29 @@ def raw_score(text: str | Column, good: bytes, bad: bytes) -> Column:
     return score(F.col(text) if isinstance(text, str) else text)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id") -> QualityModel:
-    """Learns from rows labelled 1 (good) or 0 (bad); rows with another label, NULL included, are left out.
+def _sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``text, label, hash`` of some labelled documents, evenly chosen by the hash of their id.
+
+    Ids are chosen before texts are read, so the chosen list is short enough to
+    send to every task and no text is shuffled.
+    """
+    key = F.xxhash64("doc_id", F.lit("half"))
+    chosen = [
+        labels.where(F.col(label) == kind).select("doc_id", F.lit(kind).alias("label"), key.alias("hash")).orderBy("hash").limit(SAMPLE_TEXTS)
+        for kind in (1, 0)
+    ]
+    picked = F.broadcast(chosen[0].unionByName(chosen[1]))
+    return tables.saved(docs.join(picked, "doc_id").select("text", "label", "hash"), "labelled-sample")
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
+    """Learns from ``docs`` (``doc_id, text``) whose ``labels`` (``doc_id`` and ``label``) are 1, good, or 0, bad.
 
-    Half of the documents, chosen by the hash of their id, feeds the dictionaries and
-    the other half the curve. Both are sampled evenly by hash when they are large.
+    Other labels, NULL included, are left out. Half of the documents, chosen by the
+    hash of their id, feeds the dictionaries and the other half the curve. At most
+    ``SAMPLE_TEXTS`` documents of each label are read for both.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(doc_id, F.lit("half")).alias("hash")
-    )
+    rows = _sample(docs.select("doc_id", "text"), labels, label)
     half = F.pmod("hash", F.lit(2))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +138,6 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", doc_i
         random.Random(kind).shuffle(samples)
         dictionaries.append(build_dictionary(samples))
     good, bad = dictionaries
-    scored = rows.where(half == 1).orderBy("hash").limit(SAMPLE_TEXTS).select(raw_score("text", good, bad).alias("x"), "label").toArrow()
+    scored = rows.where(half == 1).select(raw_score("text", good, bad).alias("x"), "label").toArrow()
     slope, offset = fit_curve(scored["x"].to_numpy(), scored["label"].to_numpy()) if len(scored) else (0.0, 0.0)
     return QualityModel(good, bad, slope, offset)

@@ -83,7 +83,7 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> quality.QualityModel:
     """A quality model learnt from the labelled ``docs`` outside the held-out fifth."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(id_remainder("doc_id", 5) != 0)
-    return quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.train(docs, labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
