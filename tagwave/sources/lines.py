@@ -142,3 +142,10 @@ def quarantine(lines: DataFrame, *keys: str) -> DataFrame:
 def clean_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """Usable lines flattened to clean posts, keyed by ``keys``."""
     return check_lines(lines).where(F.col("reason").isNull()).select(*keys, *post_fields(F.col("v")))
+
+
+def delete_notices(lines: DataFrame) -> DataFrame:
+    """The different post ids that delete notices (``{"delete": {"status": {"id": ...}}}``) name."""
+    v = check_lines(lines).select("v")
+    named = v.where(_field_type(F.col("v"), "delete.status.id") == "BIGINT")
+    return named.select(F.variant_get("v", "$.delete.status.id", "bigint").alias("id")).distinct()
