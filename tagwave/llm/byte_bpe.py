@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 import struct
 from array import array
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tagwave.llm.memo import Memo
-from tagwave.llm.token_ids import BYTE_LEVEL_PATTERN
+from tagwave.llm.token_ids import BYTE_LEVEL_CHUNKS, BYTE_LEVEL_PATTERN
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,9 +50,12 @@ def merged(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 class ByteBPE:
-    """Encodes and decodes with a table of ranks; each match of ``pattern`` is encoded by itself."""
+    """Encodes and decodes with a table of ranks; each match of ``BYTE_LEVEL_PATTERN`` is encoded by itself.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = BYTE_LEVEL_PATTERN):
+    Words repeat, so the ids of white-space-delimited chunks and of pieces are remembered.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._automaton = ahocorasick.Automaton()
@@ -61,7 +65,8 @@ class ByteBPE:
             self._automaton.add_word(letters, (len(letters), letters))
             self._shorter[letters] = next((letters[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
         self._automaton.make_automaton()
-        self._pieces_of = regex.compile(pattern).findall
+        self._chunks_of, self._pieces_of = re.compile(BYTE_LEVEL_CHUNKS).findall, regex.compile(BYTE_LEVEL_PATTERN).findall
+        self._chunks = Memo(lambda chunk: b"".join([self._pieces[piece] for piece in self._pieces_of(chunk)]))
         self._pieces = Memo(lambda piece: self._ids(self.split(piece.encode())))
         self._neighbours = Memo(self._are_neighbours, longest=2)
 
@@ -100,7 +105,7 @@ class ByteBPE:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; none for a NULL or empty text."""
-        return b"".join([self._pieces[piece] for piece in self._pieces_of(text or "")])
+        return b"".join([self._chunks[chunk] for chunk in self._chunks_of(text or "")])
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that ``ids`` stand for."""

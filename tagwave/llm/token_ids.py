@@ -24,6 +24,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 # Python's ``re`` counts U+001C to U+001F as white space; Unicode and the vocabularies do not.
 _WHITE, _BLACK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: Cuts a text where every match of ``BYTE_LEVEL_PATTERN`` must end, so that each chunk can be split by itself.
+BYTE_LEVEL_CHUNKS = rf" ?{_BLACK}+|{_WHITE}+(?!{_BLACK})|{_WHITE}+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,9 +54,7 @@ class TextEncoder:
         self._letters = dict(enumerate(_byte_letters()))
         self._pieces_of = regex.compile(splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN).findall
         # Chunks end where a piece must end. Vocabularies with a Split step drop white space; the others keep it.
-        self._chunks_of = re.compile(
-            r"[^ \t\n\r\f\v]+" if splits else rf" ?{_BLACK}+|{_WHITE}+(?!{_BLACK})|{_WHITE}+"
-        ).findall
+        self._chunks_of = re.compile(r"[^ \t\n\r\f\v]+" if splits else BYTE_LEVEL_CHUNKS).findall
         self._pieces, self._chunks = Memo(self._encode_piece), Memo(self._encode_chunk)
 
     def _encode_piece(self, piece: str) -> bytes:
