@@ -1,40 +1,44 @@
 """An n-gram language model, trained on the corpus and scored with a weighted automaton.
 
-Words are counted over the whole training corpus. N-grams that make up at least a
-fixed share of all tokens become states and arcs of an automaton: at most
-``1 / share`` of them can exist, so the automaton's size is bounded however large the
-corpus is. Probabilities use absolute discounting: a kept n-gram gives up a part of
-its count, and all that its context does not spend passes to the next shorter
-context along a failure arc; the last context is the add-one word distribution, which
-has one place for unknown words. They sum to 1 over the vocabulary and that place.
-
-A text is read once from left to right. The automaton carries the longest context
-that it knows, follows failure arcs until the next word has an arc, and adds up the
-log-probabilities on its way. Words too rare for the automaton take every failure
-arc; their counts are joined from the full table, so no count is cut off.
+Every n-gram of the training corpus counts, however rare it is. Contexts are the
+automaton's states and n-grams its arcs. Probabilities use absolute discounting: an
+n-gram gives up a part of its count, and all that its context does not spend passes
+to the next shorter context along a failure arc; the last context is the add-one
+word distribution, which has one place for unknown words. They sum to 1 over the
+vocabulary and that place.
+
+The automaton grows with the corpus, so it is never whole in one place. N-grams go by
+64-bit keys, and ranges of keys are the buckets of a table. Texts are read in blocks:
+each block asks the buckets for the states and arcs that its own texts use. A common
+n-gram is asked for once by each block, so no bucket gets more than its share.
 """
 
 from __future__ import annotations
 
-import functools
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StructField, StructType
 
 from tagwave.llm import tables
+from tagwave.llm.memo import Memo
 
 #: Ends every text. No word holds a space, so this is none.
 END = b" "
 DISCOUNT = 0.5
-#: Shares of all tokens from which words and longer n-grams enter the automaton.
-WORD_SHARE = 5e-7
-NGRAM_SHARE = 4e-6
+#: Tokens that are read together, and bytes of text whose n-grams share a bucket.
+BLOCK_TOKENS = 1 << 19
+BUCKET_BYTES = 8 << 20
+
+END_KEY = np.uint64(xxhash.xxh64_intdigest(END))
+COUNTS = "keys array<bigint>, n array<bigint>, followers array<bigint>"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -42,166 +46,138 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-@dataclass
-class Grams:
-    """N-grams of one length in the order of their codes, ``prefix * (words + 1) + last word``.
+def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the key of the n-gram that ends at each token, its context's key, and whether it exists.
 
-    ``prefix`` is the place of the n-gram without its last word among the shorter ones.
+    ``words`` are the keys of whole texts in a row, after one end token. A text
+    follows an end token, and no n-gram reaches further back.
     """
+    key, context, exists = words, np.zeros_like(words), np.arange(len(words)) > 0
+    yield key, context, exists
+    inside = np.concatenate([[False], words[:-1] != END_KEY])
+    for length in range(2, order + 1):
+        context = np.concatenate([context[:1] * 0, key[:-1]])
+        key = context * np.uint64(0x9E3779B97F4A7C15) + words
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            key = (key ^ (key >> np.uint64(shift))) * np.uint64(factor)
+        key ^= key >> np.uint64(31)
+        if length > 2:
+            exists = np.concatenate([[False], exists[:-1]]) & inside
+        yield key, context, exists
 
-    codes: np.ndarray
-    counts: np.ndarray
 
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """The place of each code, -1 where it is not kept."""
-        if not self.codes.size:
-            return np.full(codes.size, -1)
-        at = np.minimum(np.searchsorted(self.codes, codes), self.codes.size - 1)
-        return np.where(self.codes[at] == codes, at, -1)
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pa.concat_arrays([pa.array([], pa.int64()), *(c.flatten() for c in column.chunks if len(c))]).to_numpy()
 
 
-@dataclass
-class Lexicon:
-    """The automaton's words and longer n-grams with their counts, and the corpus totals."""
+def _lengths(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(column).to_numpy().astype(np.int64)
 
-    words: list[bytes]
-    counts: np.ndarray
-    longer: list[Grams]
-    tokens: int
-    vocabulary: int
 
-    def __post_init__(self):
-        self.base = len(self.words) + 1
-        self.index = {word: k for k, word in enumerate(self.words)}
+def _keys(column: pa.ChunkedArray) -> np.ndarray:
+    return _flat(column).view(np.uint64)
 
-    @functools.cached_property
-    def automaton(self) -> Automaton:
-        """Built when a worker first scores with this lexicon."""
-        return Automaton(self)
 
-    def places(self, word_ids: np.ndarray) -> list[np.ndarray]:
-        """For each length, the place of the kept n-gram that ends at each token, else -1.
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where each distinct key starts in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)])
 
-        The tokens are whole texts in a row. A text follows an end token, and no n-gram reaches further back.
-        """
-        rare, end = len(self.words), self.index.get(END, -1)
-        found = [np.where(word_ids == rare, -1, word_ids)]
-        for grams in self.longer:
-            before = np.concatenate([[-1], found[-1][:-1]])
-            if len(found) > 1:
-                before[1:][word_ids[:-1] == end] = -1
-            usable = (before >= 0) & (word_ids != rare)
-            place = np.full(word_ids.size, -1)
-            place[usable] = grams.find(before[usable] * self.base + word_ids[usable])
-            found.append(place)
-        return found
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for text in batch.column(0).to_pylist():
-                counts.update(tokens(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-            )
 
-    return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
+
 
+def _dealt(buckets: int, keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Sorted keys and their columns as one row for each bucket that has some; the bucket comes first."""
+    width = (1 << 64) // buckets + 1
+    edges = np.searchsorted(keys, np.array([b * width for b in range(buckets)], np.uint64))
+    ends = np.append(edges[1:], len(keys))
+    some = np.flatnonzero(ends > edges)
+    offsets = np.append(edges[some], len(keys))
+    return [pa.array(some, pa.int64()), *(_lists(offsets, c) for c in (keys, *columns))]
 
-def _longer_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Counts of all n-grams one word longer than the lexicon's longest whose parts it holds, by code."""
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        get, rare, end = known.index.get, len(known.words), known.index.get(END, len(known.words))
+def _count(texts: DataFrame, order: int, buckets: int) -> DataFrame:
+    """``bucket, keys, n, followers, tokens, vocabulary``: several rows a bucket, whose values for a key add up.
+
+    ``n`` counts an n-gram and ``followers`` the distinct words after it.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Memo(xxhash.xxh64_intdigest)
+
+        def counted(words: list[int]) -> pa.RecordBatch:
+            levels = list(ngrams(np.array([int(END_KEY), *words], np.uint64), order))
+            keys, contexts = (np.concatenate([level[k][level[2]] for level in levels]) for k in (0, 1))
+            order_of, starts = _distinct(keys)
+            first = order_of[starts]
+            n = np.diff(np.append(starts, len(keys)))
+            return pa.RecordBatch.from_arrays(_dealt(buckets, keys[first], contexts[first], n), ["bucket", "keys", "contexts", "n"])
+
+        words = []
         for batch in batches:
-            ids = [end]  # a text's first word follows the end of another text
             for text in batch.column(0).to_pylist():
-                ids += [get(word, rare) for word in tokens(text)]
-            word_ids = np.array(ids, np.int64)
-            place = known.places(word_ids)[-1]
-            before = np.concatenate([[-1], place[:-1]])
-            if known.longer:
-                before[1:][word_ids[:-1] == end] = -1
-            both = (before >= 0) & (place >= 0)
-            codes, counts = np.unique(before[both] * known.base + word_ids[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(counts, pa.int64())], ["code", "n"])
-
-    return texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-class Automaton:
-    """States are kept contexts, state 0 the empty one; built on each worker from the lexicon."""
-
-    def __init__(self, lexicon: Lexicon):
-        words, base = len(lexicon.words), lexicon.base
-        self.base, self.rare = base, words
-        self.index = lexicon.index
-        chance = (lexicon.counts + 1) / (lexicon.tokens + lexicon.vocabulary + 1)
-        #: Log-probability of each word without context; a rare word's is added later.
-        self.alone = [*np.log10(chance).tolist(), 0.0]
-        # Per length: the count, probability and shorter suffix of each n-gram, and where its states start.
-        counts, suffix, previous, first_state = lexicon.counts, None, None, 1
-        self.fail, self.back, opens = [0] * (words + 1), [0.0] * (words + 1), [False] * (words + 1)
-        arcs = []
-        for grams in lexicon.longer:
-            prefix, last = np.divmod(grams.codes, base)
-            spent = (grams.counts - DISCOUNT) / counts[prefix]
-            left = 1 - np.bincount(prefix, spent, minlength=len(counts))
-            # An n-gram's suffix is the arc of its prefix's suffix by the same last word.
-            shorter = previous.find(suffix[prefix] * base + last) if arcs else last
-            lower = chance[shorter]
-            for place in np.unique(prefix).tolist():
-                self.back[first_state + place] = float(np.log10(left[place]))
-                opens[first_state + place] = True
-            states = first_state + len(counts)
-            chance = spent + left[prefix] * lower
-            arcs.append(((first_state + prefix) * base + last, np.log10(chance), states))
-            self.fail += (first_state + shorter).tolist()
-            self.back += [0.0] * len(grams.codes)
-            opens += [False] * len(grams.codes)
-            counts, suffix, first_state, previous = grams.counts, shorter, states, grams
-        # A state without arcs only fails, at no cost; skip to the first that has some.
-        skip = list(range(len(self.fail)))
-        for state in range(1, len(skip)):
-            if not opens[state]:
-                skip[state] = skip[self.fail[state]]
-        self.fail = [skip[state] for state in self.fail]
-        self.first = [*skip[1 : words + 1], 0]
-        self.arcs = {}
-        for keys, logs, states in arcs:
-            self.arcs.update(zip(keys.tolist(), zip(logs.tolist(), skip[states:], strict=False), strict=True))
-        self.start = self.first[self.index[END]] if END in self.index else 0
-
-    def read(self, word_ids: list[int]) -> float:
-        """Log-probability of a text, without the share of its rare words."""
-        total, state = 0.0, self.start
-        arcs, back, fail, alone, first, base = self.arcs, self.back, self.fail, self.alone, self.first, self.base
-        for word in word_ids:
-            while state:
-                arc = arcs.get(state * base + word)
-                if arc is not None:
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                total += alone[word]
-                state = first[word]
-                continue
-            total += arc[0]
-            state = arc[1]
-        return total
+                words += [known[word] for word in tokens(text)]
+                if len(words) >= BLOCK_TOKENS:
+                    yield counted(words)
+                    words = []
+        if words:
+            yield counted(words)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        keys, contexts, n = _keys(parts["keys"]), _keys(parts["contexts"]), _flat(parts["n"])
+        order_of, starts = _distinct(keys)
+        first = order_of[starts]
+        n, contexts = np.add.reduceat(n[order_of], starts), contexts[first]
+        alone = contexts == 0
+        whole = np.array([0, len(first)])
+        own = [parts["bucket"][:1].combine_chunks(), _lists(whole, keys[first]), _lists(whole, n), _lists(whole, np.zeros_like(n))]
+        own += [pa.array([n[alone].sum()], pa.int64()), pa.array([alone.sum()], pa.int64())]
+        before, followers = np.unique(contexts[~alone], return_counts=True)
+        bucket, before, none, followers = _dealt(buckets, before, np.zeros_like(followers), followers)
+        zeros = pa.array(np.zeros(len(bucket), np.int64))
+        names = ["bucket", "keys", "n", "followers", "tokens", "vocabulary"]
+        return pa.concat_tables([pa.table(own, names), pa.table([bucket, before, none, followers, zeros, zeros], names)])
+
+    parts = texts.mapInArrow(partial, "bucket bigint, keys array<bigint>, contexts array<bigint>, n array<bigint>")
+    return parts.groupBy("bucket").applyInArrow(merge, f"bucket bigint, {COUNTS}, tokens bigint, vocabulary bigint")
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key among sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _answer(held: pa.Table, asked: pa.Table) -> pa.Table:
+    """What a bucket knows of the n-grams that each block asks for."""
+    keys, wanted = _keys(held["keys"]), _keys(asked["keys"])
+    order, starts = _distinct(keys)
+    at, known = _find(keys[order[starts]], wanted)
+    sums = [np.add.reduceat(_flat(held[c])[order], starts)[at[known]] if len(keys) else np.zeros(0, np.int64) for c in ("n", "followers")]
+    rows = np.repeat(np.arange(asked.num_rows), _lengths(asked["keys"]))
+    found = np.bincount(rows[known], minlength=asked.num_rows)
+    offsets = np.concatenate([[0], np.cumsum(found)])
+    return pa.table([asked["block"], *(_lists(offsets, c) for c in (wanted[known], *sums))], ["block", "keys", "n", "followers"])
+
+
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
 
 @dataclass
 class LanguageModel:
-    """A trained model: the full word counts as a table, and what the automaton is built from."""
+    """A trained model: the counts of all n-grams as a table of buckets, and the corpus totals."""
 
-    word_counts: DataFrame
-    lexicon: Lexicon
+    counts: DataFrame
+    buckets: int
+    order: int
+    tokens: int
+    vocabulary: int
 
     def score(self, docs: DataFrame, text: str | Column = "text", doc_id: str | Column = "doc_id") -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
@@ -210,61 +186,71 @@ class LanguageModel:
         probability by word counts alone and ``score`` that by the automaton. A NULL or
         empty text is the end token alone. Repeated rows are scored once each.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.lexicon)
-        rare_kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        kind = pa.struct(
-            [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", rare_kind)]
-        )
-
-        @arrow_udf(
-            "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, "
-            "rare: array<struct<word: binary, times: bigint>>>"
-        )
-        def read(texts: pa.Array) -> pa.Array:
-            automaton, rows = shared.value.automaton, []
-            get, rare, alone = automaton.index.get, automaton.rare, automaton.alone
-            for one in texts.to_pylist():
-                words = tokens(one)
-                ids = [get(word, rare) for word in words]
-                others = Counter([word for word, k in zip(words, ids, strict=True) if k == rare])
-                known = len(ids) - others.total()
-                rows.append((len(ids), known, sum([alone[k] for k in ids]), automaton.read(ids), list(others.items())))
-            columns = zip(*rows, strict=True)
-            return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
-
         key, body = (F.col(c) if isinstance(c, str) else c for c in (doc_id, text))
-        texts = docs.select(F.monotonically_increasing_id().alias("row"), key.alias("doc_id"), read(body).alias("read"))
-        # Rare words meet their counts in the full table. One more entry, which no word equals, carries the text's own sums.
-        own = F.struct(F.concat(F.lit("  "), F.col("row").cast("string")).cast("binary").alias("word"), F.lit(0).cast("long").alias("times"))
-        entries = texts.select("row", "doc_id", "read", F.explode(F.concat("read.rare", F.array(own))).alias("entry"))
-        is_own = F.col("entry.times") == 0
-        sums = [F.when(is_own, F.col(f"read.{name}")).otherwise(0).alias(name) for name in ("n_tokens", "n_known", "base", "score")]
-        parts = entries.select("row", "doc_id", "entry.word", "entry.times", *sums)
-        n = F.coalesce("n", F.lit(0))
-        places = float(self.lexicon.tokens + self.lexicon.vocabulary + 1)
-        share = F.col("times") * F.log10((n + 1) / F.lit(places))
-        return (
-            parts.join(self.word_counts, "word", "left")
-            .groupBy("row", "doc_id")
-            .agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base") + share).alias("base_score"),
-                F.sum(F.col("score") + share).alias("score"),
-            )
-            .drop("row")
-        )
+        rows = docs.select(key.alias("doc_id"), body.alias("text"))
+        # Where more text is scored than was counted, each bucket answers in several tasks.
+        parts = 1 + _size(rows) // (self.buckets * BUCKET_BYTES)
+        buckets, order = self.buckets, self.order
+        places = self.tokens + self.vocabulary + 1
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, read, first = Memo(xxhash.xxh64_intdigest), 0, TaskContext.get().partitionId() << 32
+            for batch in batches:
+                texts = [[known[word] for word in tokens(text)] for text in batch.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, texts)])
+                words = np.fromiter((word for one in texts for word in one), np.uint64, ends[-1])
+                block = first + (read + ends[:-1]) // BLOCK_TOKENS
+                read += int(ends[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), batch.column(0), _lists(ends, words)], ["block", "doc_id", "words"])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                table = pa.table(batch)
+                blocks = table["block"].to_numpy()
+                for block in np.unique(blocks).tolist():
+                    words = np.append(END_KEY, _keys(table.filter(pa.array(blocks == block))["words"]))
+                    wanted = np.unique(np.concatenate([keys[exists] for keys, _, exists in ngrams(words, order)]))
+                    bucket, keys = _dealt(buckets, wanted)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bucket), block)), bucket, keys], ["block", "bucket", "keys"])
+
+        def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            keys = _keys(answers["keys"])
+            by_key = np.argsort(keys)
+            keys, counts, followers = keys[by_key], _flat(answers["n"])[by_key], _flat(answers["followers"])[by_key]
+            words = np.append(END_KEY, _keys(texts["words"]))
+            chance = before = after = None
+            for wanted, _, exists in ngrams(words, order):
+                at, known = _find(keys, wanted)
+                n, follow = (np.where(known, c[at], 0) if len(keys) else np.zeros(len(wanted), np.int64) for c in (counts, followers))
+                if chance is None:
+                    seen, chance = n > 0, (n + 1) / places
+                    base = np.log10(chance)
+                else:
+                    # The state is the context: what its arcs leave over goes to the shorter context.
+                    state = exists & (before > 0)
+                    spent = np.maximum(n - DISCOUNT, 0) + DISCOUNT * after * chance
+                    chance = np.where(state, spent / np.maximum(before, 1), chance)
+                before, after = (np.concatenate([[0], c[:-1]]) for c in (n, follow))
+            sizes = _lengths(texts["words"])
+            starts = 1 + np.cumsum(sizes) - sizes
+            sums = [np.add.reduceat(c, starts) for c in (seen.astype(np.int64), base, np.log10(chance))]
+            return pa.table([texts["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        own_id = StructField("doc_id", rows.schema["doc_id"].dataType)
+        with_id = lambda before, after: StructType([*StructType.fromDDL(before), own_id, *StructType.fromDDL(after)])
+        texts = tables.saved(rows.mapInArrow(encode, with_id("block bigint", "words array<bigint>")), "encoded-texts")
+        asked = texts.select("block", "words").mapInArrow(ask, "block bigint, bucket bigint, keys array<bigint>")
+        asked = asked.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
+        held = self.counts.select("bucket", "keys", "n", "followers", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+        answers = held.groupBy("bucket", "part").cogroup(asked.groupBy("bucket", "part")).applyInArrow(_answer, f"block bigint, {COUNTS}")
+        sums = StructType([own_id, *StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")])
+        return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, sums)
 
 
 def train(docs: DataFrame, text: str | Column = "text", order: int = 3) -> LanguageModel:
     """Counts n-grams of up to ``order`` words in every text of ``docs``."""
     texts = docs.select((F.col(text) if isinstance(text, str) else text).alias("text"))
-    counts = tables.saved(_word_counts(texts), "word-counts")
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    common = counts.where(F.col("n") >= WORD_SHARE * total).orderBy("word").toArrow()
-    lexicon = Lexicon(common["word"].to_pylist(), common["n"].to_numpy(), [], total, vocabulary)
-    for _ in range(order - 1):
-        longer = _longer_counts(texts, lexicon).where(F.col("n") >= NGRAM_SHARE * total).toArrow().sort_by("code")
-        grams = Grams(longer["code"].to_numpy(), longer["n"].to_numpy())
-        lexicon = Lexicon(lexicon.words, lexicon.counts, [*lexicon.longer, grams], total, vocabulary)
-    return LanguageModel(counts, lexicon)
+    buckets = 1 + _size(texts) // BUCKET_BYTES
+    counts = tables.saved(_count(texts, order, buckets), "ngram-counts")
+    total, vocabulary = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary"))).first()
+    return LanguageModel(counts, buckets, order, total, vocabulary)

@@ -115,7 +115,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.lexicon.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -99,67 +99,68 @@ def test_groups_equal_all_pairs(spark, data_dir):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def plain_score(model, words):
+def plain_score(texts, words, order=3):
     """The text's log-probability by the definition: discounted counts, the rest to the shorter context."""
-    known = model.lexicon
-    total = known.tokens + known.vocabulary + 1
-    single = dict(zip(known.words, known.counts.tolist(), strict=True))
-    names, grams = [(w,) for w in known.words], [{(w,): n for w, n in single.items()}]
-    for level in known.longer:
-        prefix, last = np.divmod(level.codes, known.base)
-        names = [(*names[p], known.words[w]) for p, w in zip(prefix, last, strict=True)]
-        grams.append(dict(zip(names, level.counts.tolist(), strict=True)))
+    grams = [Counter() for _ in range(order)]
+    for text in texts:
+        row = [language_model.END, *language_model.tokens(text)]
+        for end in range(1, len(row)):
+            for size in range(1, min(order, end + 1) + 1):
+                grams[size - 1][tuple(row[end + 1 - size : end + 1])] += 1
+    total = grams[0].total() + len(grams[0]) + 1
+    after = {}
+    for level in grams[1:]:
+        for gram, n in level.items():
+            after.setdefault(gram[:-1], {})[gram[-1]] = n
 
     def chance(context, word):
         if not context:
-            return (single.get(word, 0) + 1) / total
-        own = grams[len(context) - 1].get(context)
-        followers = {g: n for g, n in grams[len(context)].items() if g[:-1] == context} if own else {}
+            return (grams[0][(word,)] + 1) / total
+        followers = after.get(context)
         if not followers:
             return chance(context[1:], word)
-        spent = {g: (n - language_model.DISCOUNT) / own for g, n in followers.items()}
-        return spent.get((*context, word), 0) + (1 - sum(spent.values())) * chance(context[1:], word)
-
-    def longest(history):
-        for k in range(len(known.longer), 0, -1):
-            if len(history) >= k and tuple(history[-k:]) in grams[k - 1]:
-                return tuple(history[-k:])
-        return ()
+        own = grams[len(context) - 1][context]
+        spent = {w: (n - language_model.DISCOUNT) / own for w, n in followers.items()}
+        return spent.get(word, 0) + (1 - sum(spent.values())) * chance(context[1:], word)
 
     history, score = [language_model.END], 0.0
     for word in words:
-        score += math.log10(chance(longest(history), word))
+        context = tuple(history[-(order - 1) :]) if order > 1 else ()
+        score += math.log10(chance(context, word))
         history.append(word)
-    return score, sum(chance(longest(history[-2:-1]), w) for w in [*single, b"never seen"])
+    last = tuple(history[:-1][-(order - 1) :]) if order > 1 else ()
+    return score, sum(chance(last, w) for w in [*(g[0] for g in grams[0]), b"never seen"])
 
 
-def test_language_model_follows_its_definition(spark):
+@pytest.mark.parametrize(("order", "block", "bucket"), [(3, 1 << 19, 8 << 20), (3, 20, 100), (1, 20, 100), (4, 50, 300)])
+def test_language_model_follows_its_definition(spark, monkeypatch, order, block, bucket):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket)
     rng = random.Random(5)
     texts = [" ".join(rng.choices(["the", "cat", "sat", "On", "a", "mat"], [6, 3, 3, 2, 2, 1], k=rng.randint(0, 12))) for _ in range(60)] + [None, ""]
     train = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
-    model = language_model.train(train)
+    model = language_model.train(train, order=order)
     counts = Counter(w for t in texts for w in language_model.tokens(t))
-    assert (model.lexicon.tokens, model.lexicon.vocabulary) == (counts.total(), len(counts))
-    fresh = ["the cat sat on the mat", None, "the dog sat", "zebra", "THE the the", "the cat sat on the mat"]
+    assert (model.tokens, model.vocabulary) == (counts.total(), len(counts))
+    fresh = ["the cat sat on the mat", None, "the dog sat", "zebra", "THE the the", "the cat sat on the mat"] * 20
     got = {r.doc_id: r for r in model.score(spark.createDataFrame(list(enumerate(fresh)), "doc_id bigint, text string")).collect()}
+    assert len(got) == len(fresh)
     for i, text in enumerate(fresh):
         words = language_model.tokens(text)
         base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)
-        score, whole = plain_score(model, words)
+        score, whole = plain_score(texts, words, order)
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(counts[w] > 0 for w in words))
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(score)
         assert whole == pytest.approx(1)
 
 
-def test_rare_words_keep_their_counts(spark, monkeypatch):
-    texts = [(0, "a a a a b"), (1, "a a c"), (2, "b a")]
-    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
-    whole = {r.doc_id: r for r in language_model.train(docs, order=1).score(docs).collect()}
-    monkeypatch.setattr(language_model, "WORD_SHARE", 0.2)
-    model = language_model.train(docs, order=1)
-    assert len(model.lexicon.words) < model.lexicon.vocabulary
-    for r in model.score(docs).collect():
-        assert r.n_known == whole[r.doc_id].n_known and r.score == pytest.approx(whole[r.doc_id].score)
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    """A phrase seen once among 600,000 tokens is still known as a phrase."""
+    texts = ["red green blue " * 2000] * 100 + ["green red violet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    row = language_model.train(docs).score(docs.where("doc_id = 100")).first()
+    assert row.n_known == row.n_tokens == 4
+    assert row.score == pytest.approx(plain_score(texts, language_model.tokens(texts[-1]))[0])
 
 
 def test_language_model_without_training_texts(spark):
