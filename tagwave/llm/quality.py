@@ -25,9 +25,9 @@ from tagwave.llm import tables
 BLOCK = 1024
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
-#: The fit sees so many texts per label, and of these so many blocks in a dictionary, however many labels there are.
-SAMPLE_TEXTS = 8_000
-SAMPLE_BLOCKS = 10_000
+#: A dictionary sees so many blocks of its label and the curve so many texts at most, however many labels there are.
+SAMPLE_BLOCKS = 12_000
+SAMPLE_TEXTS = 20_000
 
 
 def blocks(text: str | None) -> list[bytes]:
@@ -100,15 +100,17 @@ def raw_score(text: str | Column, good: bytes, bad: bytes) -> Column:
 def _sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``text, label, hash`` of some labelled documents, evenly chosen by the hash of their id.
 
+    Even hashes are for the dictionaries: as many texts of each label as a dictionary
+    takes blocks. Odd ones are for the curve and keep the mix of both labels, since
+    the curve's offset is the odds of being good.
     Ids are chosen before texts are read, so the chosen list is short enough to
     send to every task and no text is shuffled.
     """
     key = F.xxhash64("doc_id", F.lit("half"))
-    chosen = [
-        labels.where(F.col(label) == kind).select("doc_id", F.lit(kind).alias("label"), key.alias("hash")).orderBy("hash").limit(SAMPLE_TEXTS)
-        for kind in (1, 0)
-    ]
-    picked = F.broadcast(chosen[0].unionByName(chosen[1]))
+    usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"), key.alias("hash"))
+    even = F.pmod("hash", F.lit(2)) == 0
+    good, bad = (usable.where(even & (F.col("label") == kind)).orderBy("hash").limit(SAMPLE_BLOCKS) for kind in (1, 0))
+    picked = F.broadcast(good.unionByName(bad).unionByName(usable.where(~even).orderBy("hash").limit(SAMPLE_TEXTS)))
     return tables.saved(docs.join(picked, "doc_id").select("text", "label", "hash"), "labelled-sample")
 
 
@@ -116,8 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality
     """Learns from ``docs`` (``doc_id, text``) whose ``labels`` (``doc_id`` and ``label``) are 1, good, or 0, bad.
 
     Other labels, NULL included, are left out. Half of the documents, chosen by the
-    hash of their id, feeds the dictionaries and the other half the curve. At most
-    ``SAMPLE_TEXTS`` documents of each label are read for both.
+    hash of their id, feeds the dictionaries and the other half the curve. Both are
+    sampled evenly by hash when they are large.
     """
     rows = _sample(docs.select("doc_id", "text"), labels, label)
     half = F.pmod("hash", F.lit(2))

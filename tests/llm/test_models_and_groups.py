@@ -35,6 +35,15 @@ def test_quality_with_few_or_no_labels(spark):
         assert all(0 <= r.s <= 1 for r in docs.select(model.score().alias("s")).collect())
 
 
+def test_quality_keeps_the_odds_of_large_samples(spark, monkeypatch):
+    """Texts that say nothing of their label score the share of good ones, also when labels outnumber the sample."""
+    monkeypatch.setattr(quality, "SAMPLE_TEXTS", 200)
+    docs = spark.range(2100).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 != 0).cast("int").alias("quality"))
+    score = docs.limit(1).select(quality.train(docs, labels).score().alias("s")).first().s
+    assert score == pytest.approx(6 / 7, abs=0.08)
+
+
 def plain_fingerprint(text, shingle=4):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
