@@ -24,9 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group; a row without an id stays."""
-    copies = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps exactly one row of each group: the one with the smallest id, or any if none has an id.
+
+    Ids may repeat or be missing, so each row is known by a key of its own.
+    """
+    row = "key of the row"
+    keyed = tables.saved(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    groups = simhash.near_duplicates(keyed, doc_id=by_id)
+    copies = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias(row))
+    return keyed.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,6 +194,14 @@ def test_pipeline_stages(spark, data_dir):
         assert stage(spark, docs.limit(0), data_dir).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, copies without an id, and an id that a copy and a unique text share."""
+    first, second, unique = (" ".join(f"{word}{i}" for i in range(40)) for word in ("first", "second", "unique"))
+    rows = [(1, first), (1, first), (None, second), (None, second), (3, first), (3, unique), (None, first)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(kept.collect(), key=lambda r: r.text) == [(1, first), (None, second), (3, unique)]
+
+
 def test_folds_follow_the_id(spark):
     rows = spark.range(100).select("id", queries.id_remainder("id", 7).alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.id).encode()) % 7 for r in rows)
