@@ -4,7 +4,8 @@ The tree is fitted on a sample, then every vector is filed in a leaf. A query wa
 the tree best bin first: a priority queue holds the open nodes by how well their
 centre fits, and each leaf that comes up is visited. How many leaves a query visits
 is calibrated: for some queries the exact neighbours are found, and visits widen
-until the wanted share of them lies in visited leaves.
+until the wanted share of them lies in visited leaves. A query whose leaves hold too
+few candidates goes on until it has enough.
 """
 
 from __future__ import annotations
@@ -77,15 +78,19 @@ class Tree:
             moving &= np.array([bool(self.children[n]) for n in node.tolist()])
         return node
 
-    def visits(self, queries: np.ndarray, leaves: int | None = None) -> list[list[int]]:
-        """The leaves that each query visits, best bin first; all of them without a limit."""
-        out = []
+    def visits(self, queries: np.ndarray, leaves: int | None = None, sizes: dict[int, int] | None = None, least: int = 0) -> list[list[int]]:
+        """The leaves that each query visits, best bin first; all of them without a limit.
+
+        A query visits ``leaves`` leaves, and more until they hold ``least`` vectors by their ``sizes``.
+        """
+        out, sizes = [], sizes or {}
         for fits in -(queries @ self.centres.T):
-            fit, heap, seen = fits.tolist(), [(0.0, 0)], []
-            while heap and (leaves is None or len(seen) < leaves):
+            fit, heap, seen, held = fits.tolist(), [(0.0, 0)], [], 0
+            while heap and (leaves is None or len(seen) < leaves or held < least):
                 _, node = heapq.heappop(heap)
                 if not self.children[node]:
                     seen.append(node)
+                    held += sizes.get(node, 0)
                 for child in self.children[node]:
                     heapq.heappush(heap, (fit[child], child))
             out.append(seen)
@@ -122,7 +127,8 @@ def nearest(vectors: DataFrame, vector: Column, is_query: Column, k: int, recall
     ``is_query`` selects the queries by ``vec_id``; candidates are all other rows. Vectors
     that are NULL, zero, empty or hold NULL or non-finite components take no part, nor do
     vectors of another length than the most common one. On average the share
-    ``recall`` of the exact neighbours is found. An empty table gives no rows.
+    ``recall`` of the exact neighbours is found. A query gets fewer than ``k`` rows only if
+    there are fewer candidates. An empty table gives no rows.
     """
     rows = neighbours.usable_vectors(vectors, vector).where(F.exists("vector", lambda x: x != 0))
     rows = tables.saved(rows, "vectors")
@@ -138,10 +144,11 @@ def nearest(vectors: DataFrame, vector: Column, is_query: Column, k: int, recall
 
     filed = rows.withColumn("bin", leaf("vector"))
     visits = _calibrated(filed, is_query, k, tree, recall)
+    sizes = {r.bin: r.n for r in filed.groupBy("bin").agg(F.count("*").alias("n")).collect()}
 
     @arrow_udf("array<bigint>")
     def visited(points: pa.Array) -> pa.Array:
-        return pa.array(shared.value.visits(_points(points), visits), pa.list_(pa.int64()))
+        return pa.array(shared.value.visits(_points(points), visits, sizes, k + 1), pa.list_(pa.int64()))
 
     asked = rows.where(is_query).select(F.explode_outer(visited("vector")).alias("bin"), "vec_id", "vector")
     return neighbours.search_blocks(asked, filed, k, score_leaf)

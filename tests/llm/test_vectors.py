@@ -58,6 +58,15 @@ def test_exact_search_equals_all_pairs(spark, rows):
     )
 
 
+def test_queries_in_small_leaves_get_all_their_rows(spark, monkeypatch):
+    """One leaf is enough for the wanted recall here, but holds fewer vectors than a query asks for."""
+    monkeypatch.setattr(kmeans_tree, "SPLIT_FROM", 12)
+    points = clustered(np.random.default_rng(4), 600)
+    rows = spark.createDataFrame([(i, p.tolist(), "x", "y") for i, p in enumerate(points)], SCHEMA)
+    got = kmeans_tree.nearest(rows, F.col("embedding"), F.col("vec_id") % 20 == 0, 20, recall=0.05)
+    assert {r.query_id: r["count"] for r in got.groupBy("query_id").count().collect()} == {i: 20 for i in range(0, 600, 20)}
+
+
 def test_approximate_search_finds_most(spark, rows):
     good, odd = rows
     zero = (3000, [0.0] * 16, "x", "y")
