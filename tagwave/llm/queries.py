@@ -18,10 +18,14 @@ from tagwave.llm import (
     cover_tree,
     kmeans_tree,
     language_model,
+    manifest,
     packing,
+    prefix_trie,
     quality,
+    quality_rules,
     secret_scan,
     simhash,
+    tables,
     token_files,
     warc,
 )
@@ -137,3 +141,37 @@ def byte_level_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a seventh whose ``n_chars`` was changed by one."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.row_digest(*(F.col(c) + 1 if c == "n_chars" else c for c in fields))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "lang", manifest.row_digest(*fields).alias("digest"), F.when(id_remainder("doc_id", 7) == 0, changed).alias("changed")
+    )
+    proven = manifest.manifest(docs, "digest")
+    text = lambda digest: F.lower(F.hex(digest))
+    result = proven.select(
+        "row.doc_id",
+        *(text(c).alias(c) for c in ("leaf", "subroot", "root")),
+        F.sha2(manifest.siblings("proof"), 256).alias("proof_sha256"),
+        text(manifest.folded(F.coalesce("row.changed", "leaf"), "proof")).alias("folded_root"),
+    )
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether they keep it."""
+    return quality_rules.judge(_table(spark, data_dir, "documents")).drop("n_lines")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of all conversations; each takes up to 3 first turns from the first conversation of its twenty."""
+    own = tables.saved(prefix_trie.turn_lists(_table(spark, data_dir, "conversations")), "turn-lists")
+    taken = F.coalesce(F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4, F.lit(0)).cast("int")
+    first = own.where(F.col("conv_id") % 20 == 0).select(F.col("conv_id").alias("leader"), F.slice("turns", 1, 3).alias("first_turns"))
+    both = own.withColumn("leader", F.col("conv_id") - F.col("conv_id") % 20).join(first, "leader", "left")
+    head = F.slice(F.coalesce("first_turns", F.array().cast(own.schema["turns"].dataType)), F.lit(1), taken)
+    rest = F.slice("turns", taken + 1, F.size("turns"))
+    return prefix_trie.prefix_trie(both.select("conv_id", F.concat(head, rest).alias("turns")))
