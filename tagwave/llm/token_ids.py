@@ -1,7 +1,7 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
 Most words of a corpus repeat, so each worker remembers the ids of the
-white-space-delimited chunks and of the pieces that it has seen. The result is
+white-space-delimited chunks that it has seen. The result is
 that of ``Tokenizer.encode(text, add_special_tokens=False)`` with the strings of
 special tokens read as ordinary text.
 """
@@ -55,7 +55,7 @@ class TextEncoder:
         self._pieces_of = regex.compile(splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN).findall
         # Chunks end where a piece must end. Vocabularies with a Split step drop white space; the others keep it.
         self._chunks_of = re.compile(r"[^ \t\n\r\f\v]+" if splits else BYTE_LEVEL_CHUNKS).findall
-        self._pieces, self._chunks = Memo(self._encode_piece), Memo(self._encode_chunk)
+        self._chunks = Memo(self._encode_chunk)
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self._letters)
@@ -64,7 +64,7 @@ class TextEncoder:
     def _encode_chunk(self, chunk: str) -> bytes:
         if self._normalizer is not None:
             chunk = self._ascii_case(chunk) if chunk.isascii() else self._normalizer.normalize_str(chunk)
-        return b"".join([self._pieces[piece] for piece in self._pieces_of(chunk)])
+        return b"".join([self._encode_piece(piece) for piece in self._pieces_of(chunk)])
 
     def __call__(self, text: str | None) -> bytes:
         return b"".join([self._chunks[chunk] for chunk in self._chunks_of(text or "")])
