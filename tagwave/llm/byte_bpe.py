@@ -1,22 +1,23 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
-The usual encoder merges a piece's bytes pair by pair in rank order. This one
-finds every token that occurs in the piece with one pass of an Aho-Corasick
-automaton (bytes stand as Latin-1 characters), then walks from left to right,
-always trying the longest token first. Merging gives exactly the token sequence in
-which each token and its successor are what merging makes of their joint bytes.
-That test depends on two tokens only and is remembered. When no token fits, the
-walk steps back and never enters that position again, because a prefix has only
-one valid encoding.
+The usual encoder merges a piece's bytes pair by pair in rank order. This one walks
+the piece from left to right and always tries the longest token first, which an
+automaton of all tokens finds (bytes stand as Latin-1 characters). Merging gives
+exactly the token sequence in which no token would merge across its border with the
+next. That depends on two tokens only, follows from the merges that made them, and is
+remembered. When no token fits, the walk steps back and never enters that position
+again, because a prefix has only one valid encoding.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import math
 import re
 import struct
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -39,10 +40,9 @@ def merged(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """Plain BPE: joins the adjacent pair of lowest rank, the leftmost of equals, until none is a token."""
     parts = [data[i : i + 1] for i in range(len(data))]
     while len(parts) > 1:
-        none = len(ranks)
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        pairs = [ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:], strict=False)]
         best = min(pairs)
-        if best == none:
+        if best == math.inf:
             break
         at = pairs.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -56,52 +56,91 @@ class ByteBPE:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._automaton = ahocorasick.Automaton()
-        self._shorter: dict[str, str | None] = {}  # the longest token that starts a token, itself left out
-        for token in ranks:
-            letters = token.decode("latin-1")
-            self._automaton.add_word(letters, (len(letters), letters))
-            self._shorter[letters] = next((letters[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
+        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self._longest = max(map(len, ranks), default=0)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self._ranks:
+            self._automaton.add_word(token)
         self._automaton.make_automaton()
         self._chunks_of, self._pieces_of = re.compile(BYTE_LEVEL_CHUNKS).findall, regex.compile(BYTE_LEVEL_PATTERN).findall
         self._chunks = Memo(lambda chunk: b"".join([self._pieces[piece] for piece in self._pieces_of(chunk)]))
-        self._pieces = Memo(lambda piece: self._ids(self.split(piece.encode())))
+        self._pieces = Memo(self._encode_piece, size=400_000)
+        self._fitting = Memo(self._longest_token, longest=self._longest)
+        self._edges = Memo(self._edges_of, longest=self._longest)
         self._neighbours = Memo(self._are_neighbours, longest=2)
 
+    def _edges_of(self, token: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
+        """The parts that stood at the left and at the right edge of a token while it was merged, shortest first.
+
+        With each part goes the rank of the merge that ended it, infinite for the token itself.
+        """
+        own = [(token, math.inf)]
+        if len(token) == 1:
+            return own, own
+        rank = self._ranks[token]
+        left, right = (part.decode("latin-1") for part in merged(token.encode("latin-1"), {t: r for t, r in self._inner(token) if r < rank}))
+        ended = lambda edge, part: [*edge[:-1], (part, rank)]
+        return ended(self._edges[left][0], left) + own, ended(self._edges[right][1], right) + own
+
+    def _inner(self, token: str) -> Iterator[tuple[bytes, int]]:
+        """The tokens within a token, with their ranks."""
+        for last, length in self._automaton.iter(token):
+            part = token[last + 1 - length : last + 1]
+            yield part.encode("latin-1"), self._ranks[part]
+
     def _are_neighbours(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the joint bytes of two tokens gives these two tokens."""
-        both = [token.encode("latin-1") for token in pair]
-        return merged(b"".join(both), self._ranks) == both
+        """Whether merging the joint bytes of two tokens gives these two tokens.
+
+        The parts at their common border change merge by merge. The tokens stay apart if
+        no two parts that met there would have merged first.
+        """
+        lefts, rights = iter(self._edges[pair[0]][1]), iter(self._edges[pair[1]][0])
+        (left, left_end), (right, right_end) = next(lefts), next(rights)
+        while True:
+            rank = self._ranks.get(left + right, math.inf)
+            # Of equal pairs the leftmost merges first: the one within the left token, then the one across.
+            if rank < left_end and rank <= right_end and rank < math.inf:
+                return False
+            if left_end == right_end == math.inf:
+                return True
+            if left_end <= right_end:
+                left, left_end = next(lefts)
+            else:
+                right, right_end = next(rights)
 
-    def _ids(self, tokens: list[bytes]) -> bytes:
-        return array("I", [self._ranks[token] for token in tokens]).tobytes()
+    def _longest_token(self, start: str) -> str | None:
+        """The longest token that begins ``start``, itself the beginning of a token."""
+        return next((start[:n] for n in range(len(start), 0, -1) if start[:n] in self._ranks), None)
 
     def split(self, piece: bytes) -> list[bytes]:
         """The tokens of one piece, as plain merging gives them; a piece that is a token stays whole."""
+        return [token.encode("latin-1") for token in self._split(piece.decode("latin-1"))]
+
+    def _split(self, piece: str) -> list[str]:
         if piece in self._ranks:
             return [piece]
-        longest: list[str | None] = [None] * (len(piece) + 1)  # by where the token starts; longer ones end later
-        for last, (length, token) in self._automaton.iter(piece.decode("latin-1")):
-            longest[last + 1 - length] = token
+        fitting, neighbours, known, most = self._fitting, self._neighbours, self._automaton.longest_prefix, self._longest
         path: list[str] = []
-        at, closed, token = 0, bytearray(len(piece) + 1), longest[0]
-        while at < len(piece):
+        at, end, closed, token = 0, len(piece), set(), fitting[piece[: known(piece[:most])]]
+        while at < end:
             if token is None:
                 if not path:
                     raise ValueError("the vocabulary lacks a byte of this text")
-                closed[at] = 1
-                last_token = path.pop()
-                at -= len(last_token)
-                token = self._shorter[last_token]
-            elif closed[at + len(token)] or (path and not self._neighbours[path[-1], token]):
-                token = self._shorter[token]
-            else:
+                closed.add(at)
+                token = path.pop()
+                at -= len(token)
+            elif at + len(token) not in closed and (not path or neighbours[path[-1], token]):
                 path.append(token)
                 at += len(token)
-                token = longest[at]
-        return [token.encode("latin-1") for token in path]
+                ahead = piece[at : at + most]
+                token = fitting[ahead[: known(ahead)]]
+                continue
+            token = fitting[token[:-1]]
+        return path
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("I", [self._ranks[token] for token in self._split(piece.encode().decode("latin-1"))]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; none for a NULL or empty text."""
