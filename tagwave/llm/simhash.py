@@ -25,6 +25,8 @@ from tagwave.operators.joins import join_hot
 
 BYTES = 8
 SEED = 42
+#: Fingerprints that are compared in one piece.
+LONGEST_LIST = 1 << 14
 
 
 def fingerprint_of(text: str | None, shingle: int = 4) -> int:
@@ -106,7 +108,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     masks = [sum(0xFF << 8 * p for p in positions) for positions in sets]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*(F.struct(F.lit(k).alias("positions"), F.col("fingerprint").bitwiseAND(m).alias("bytes")) for k, m in enumerate(signed)))
-    postings = prints.select("fingerprint", F.explode(keys).alias("key")).groupBy("key").agg(F.collect_list("fingerprint").alias("prints"))
+    keyed = prints.select("fingerprint", F.explode(keys).alias("key"))
+    # A long list is cut into blocks, and each pair of blocks is searched by itself.
+    blocks = F.ceil(F.count(F.lit(1)) / LONGEST_LIST).cast("int").alias("blocks")
+    cut = join_hot(keyed, keyed.groupBy("key").agg(blocks).where("blocks > 1"), "key").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
+    postings = cut.select("fingerprint", "key", F.explode(pair).alias("pair")).groupBy("key", "pair").agg(F.collect_list("fingerprint").alias("prints"))
 
     @arrow_udf("array<struct<u: bigint, v: bigint>>")
     def links(groups: pa.Array) -> pa.Array:

@@ -73,7 +73,9 @@ def test_index_positions_meet_every_close_pair():
             assert any(set(s) <= set(agreeing) for s in sets)
 
 
-def test_links_connect_as_all_pairs_do(spark):
+@pytest.mark.parametrize("longest", [1 << 14, 5])
+def test_links_connect_as_all_pairs_do(spark, monkeypatch, longest):
+    monkeypatch.setattr(simhash, "LONGEST_LIST", longest)
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(60)]
     for _ in range(300):  # chains and dense groups
