@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagwave.operators.joins import join_hot
+
 TOP_K = 20
 
 
@@ -92,6 +94,25 @@ def assign_topics(posts: DataFrame, k: int = TOP_K, listed: Column | None = None
     return posts.select(*cols).where(F.col("topic").isNotNull())
 
 
+def assign_topics_as_of(posts: DataFrame, day: Column, k: int = TOP_K) -> DataFrame:
+    """Clean posts whose topic is their first tag among the top ``k`` of an earlier day, with that day as ``list_date``.
+
+    The list is that of the latest day before the post's own on which any tag occurs, so
+    later posts never change a topic. Posts without such a tag or without a day are
+    dropped. One list of ``k`` tags is kept for each calendar day, whatever the number of posts.
+    """
+    dated = posts.withColumn("day", day).where(F.col("day").isNotNull())
+    ranked = top_per_group(tag_counts(dated, "day"), ["day"], k)
+    lists = ranked.groupBy("day").agg(F.collect_list("hashtag").alias("listed"))
+    # One row for each calendar day: small enough for one task.
+    before = Window.orderBy("day")
+    lists = lists.select("day", F.lag("day").over(before).alias("list_date"), F.lag("listed").over(before).alias("listed"))
+    with_list = join_hot(dated, lists, "day", "inner")
+    topic = first_listed_tag(F.col("hashtags"), F.col("listed"))
+    cols = [topic.alias("topic") if c == "hashtags" else c for c in posts.columns]
+    return with_list.select(*cols, "list_date").where(F.col("topic").isNotNull())
+
+
 def top_per_group(counts: DataFrame, keys: list, k: int, count_col: str = "count", tag_col: str = "hashtag") -> DataFrame:
     """Keep ranks 1..k per key group, ranked by count descending then tag.
 
