@@ -86,9 +86,8 @@ UPSERT_CUTOFF = _dt.datetime(2024, 3, 16, tzinfo=_dt.timezone.utc)
 # A bucket of the keyed table holds about so many rows: what one task writes.
 BUCKET_ROWS = 1_000_000
 
-KEYED_SCHEMA = T.StructType(
-    CLEAN_WITH_RECEIPT.fields + [T.StructField("buckets", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-)
+BUCKET_FIELDS = [T.StructField("buckets", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+KEYED_SCHEMA = T.StructType(CLEAN_WITH_RECEIPT.fields + BUCKET_FIELDS)
 
 
 def _keyed(df: DataFrame, buckets: int) -> DataFrame:
@@ -97,12 +96,19 @@ def _keyed(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def write_keyed_table(df: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> None:
-    """Store one row per id in hash buckets of the id, as many as the data needs.
+    """Store rows in hash buckets of their id, as many as the data needs.
 
     The number of buckets is part of the folder names, so a merge finds it there.
+    A bucket that has grown, or holds very many copies of one post, is written by several tasks.
     """
     buckets = max(1, -(-df.count() // bucket_rows))
-    _keyed(df, buckets).repartition("bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
+    _keyed(df, buckets).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Puts the rows of ``df`` in place of the buckets that they belong to; other buckets stay as they are."""
+    out = df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy("buckets", "bucket").parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -127,13 +133,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     touched = batch.select("bucket").distinct()
     current = existing.join(touched, "bucket", "left_semi")
     merged = session.checkpoint(dedup.merge_latest(current, batch.select(*current.columns)))
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("buckets", "bucket")
-        .parquet(path)
-    )
+    replace_buckets(merged, path)
 
 
 def upsert_clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
