@@ -5,7 +5,9 @@ automaton's states and n-grams its arcs. Probabilities use absolute discounting:
 n-gram gives up a part of its count, and all that its context does not spend passes
 to the next shorter context along a failure arc; the last context is the add-one
 word distribution, which has one place for unknown words. They sum to 1 over the
-vocabulary and that place.
+vocabulary and that place. Texts are read once from left to right. The state is the
+longest known context; where it has no arc for the next word, the walk follows failure
+arcs until one has, and adds up the weights on its way.
 
 The automaton grows with the corpus, so it is never whole in one place. N-grams go by
 64-bit keys, and ranges of keys are the buckets of a table. Texts are read in blocks:
@@ -36,6 +38,8 @@ DISCOUNT = 0.5
 #: Tokens that are read together, and bytes of text whose n-grams share a bucket.
 BLOCK_TOKENS = 1 << 19
 BUCKET_BYTES = 8 << 20
+#: Tokens whose arcs are held as Python lists at a time.
+WALK_TOKENS = 1 << 16
 
 END_KEY = np.uint64(xxhash.xxh64_intdigest(END))
 COUNTS = "keys array<bigint>, n array<bigint>, followers array<bigint>"
@@ -165,6 +169,29 @@ def _answer(held: pa.Table, asked: pa.Table) -> pa.Table:
     return pa.table([asked["block"], *(_lists(offsets, c) for c in (wanted[known], *sums))], ["block", "keys", "n", "followers"])
 
 
+def _walk(arcs: list[np.ndarray], failures: list[np.ndarray]) -> np.ndarray:
+    """The log-probability of each token along one walk through the automaton.
+
+    A state remembers up to ``len(arcs) - 1`` words before the token. ``arcs[d]`` holds the
+    weight of each token's arc from the state of ``d`` words, NaN where there is none, and
+    ``failures[d]`` that of the state's failure arc. The state of no words has all arcs.
+    """
+    state, out = 0, []
+    for first in range(0, len(arcs[0]), WALK_TOKENS):
+        part = slice(first, first + WALK_TOKENS)
+        arc, failure = ([column[part].tolist() for column in columns] for columns in (arcs, failures))
+        for i in range(len(arc[0])):
+            passed, weight = 0.0, arc[state][i]
+            while weight != weight:
+                passed += failure[state][i]
+                state -= 1
+                weight = arc[state][i]
+            out.append(passed + weight)
+            if state < len(arc) - 1:
+                state += 1
+    return np.array(out)
+
+
 def _size(texts: DataFrame) -> int:
     return texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
@@ -218,22 +245,26 @@ class LanguageModel:
             by_key = np.argsort(keys)
             keys, counts, followers = keys[by_key], _flat(answers["n"])[by_key], _flat(answers["followers"])[by_key]
             words = np.append(END_KEY, _keys(texts["words"]))
-            chance = before = after = None
+            chance, before, after, arcs, failures = None, None, None, [], []
             for wanted, _, exists in ngrams(words, order):
                 at, known = _find(keys, wanted)
                 n, follow = (np.where(known, c[at], 0) if len(keys) else np.zeros(len(wanted), np.int64) for c in (counts, followers))
                 if chance is None:
                     seen, chance = n > 0, (n + 1) / places
                     base = np.log10(chance)
+                    arcs.append(base)
+                    failures.append(np.zeros(len(words)))
                 else:
-                    # The state is the context: what its arcs leave over goes to the shorter context.
+                    # What the arcs of a known context leave over goes to the shorter one; an unknown context passes everything on.
                     state = exists & (before > 0)
-                    spent = np.maximum(n - DISCOUNT, 0) + DISCOUNT * after * chance
-                    chance = np.where(state, spent / np.maximum(before, 1), chance)
+                    left = np.where(state, DISCOUNT * np.maximum(after, 1) / np.maximum(before, 1), 1)
+                    chance = np.where(state, np.maximum(n - DISCOUNT, 0) / np.maximum(before, 1), 0) + left * chance
+                    arcs.append(np.where(state & (n > 0), np.log10(chance), np.nan))
+                    failures.append(np.log10(left))
                 before, after = (np.concatenate([[0], c[:-1]]) for c in (n, follow))
             sizes = _lengths(texts["words"])
             starts = 1 + np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(c, starts) for c in (seen.astype(np.int64), base, np.log10(chance))]
+            sums = [np.add.reduceat(c, starts) for c in (seen.astype(np.int64), base, _walk(arcs, failures))]
             return pa.table([texts["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
         own_id = StructField("doc_id", rows.schema["doc_id"].dataType)
