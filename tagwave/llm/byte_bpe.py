@@ -65,7 +65,7 @@ class ByteBPE:
         self._automaton.make_automaton()
         self._chunks_of, self._pieces_of = re.compile(BYTE_LEVEL_CHUNKS).findall, regex.compile(BYTE_LEVEL_PATTERN).findall
         self._chunks = Memo(lambda chunk: b"".join([self._pieces[piece] for piece in self._pieces_of(chunk)]))
-        self._pieces = Memo(self._encode_piece, size=400_000)
+        self._pieces = Memo(self._encode_piece)
         self._fitting = Memo(self._longest_token, longest=self._longest)
         self._edges = Memo(self._edges_of, longest=self._longest)
         self._neighbours = Memo(self._are_neighbours, longest=2)

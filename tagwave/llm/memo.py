@@ -12,7 +12,7 @@ class Memo(dict):
     a worker's memory. Keys longer than ``longest`` are computed but not kept.
     """
 
-    def __init__(self, compute: Callable, size: int = 200_000, longest: int = 64):
+    def __init__(self, compute: Callable, size: int = 600_000, longest: int = 64):
         super().__init__()
         self._compute, self._size, self._longest = compute, size, longest
 
