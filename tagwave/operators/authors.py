@@ -1,4 +1,4 @@
-"""What posts tell about their authors: where they post from, and who listens to them."""
+"""What posts tell about their authors: where they post from, who listens to them and whom they belong with."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tagwave import session
 from tagwave.operators.joins import join_hot
 
 DAMPING = 0.85
+COMMUNITY_ROUNDS = 10
 
 
 def home_countries(posts: DataFrame) -> DataFrame:
@@ -25,6 +26,13 @@ def fill_countries(posts: DataFrame) -> DataFrame:
     return filled.withColumn("inferred", missing).withColumn("country_code", F.coalesce("country_code", "home")).drop("home")
 
 
+def quotes_between(posts: DataFrame) -> DataFrame:
+    """``(from, to, w)``: how many posts of one author quote a post of another one."""
+    quoted = posts.select(F.col("id").alias("quoted_status_id"), F.col("user_id").alias("to"))
+    quotes = join_hot(posts.where("quoted_status_id IS NOT NULL AND user_id IS NOT NULL"), quoted, "quoted_status_id", "inner")
+    return quotes.where("to IS NOT NULL AND to <> user_id").groupBy(F.col("user_id").alias("from"), "to").agg(F.count("*").alias("w"))
+
+
 def influence(posts: DataFrame, error: float = 1e-5, checkpoint=None) -> DataFrame:
     """``(user_id, quoted_by, score)``: authors ranked by who quotes them (PageRank over quotes).
 
@@ -35,10 +43,7 @@ def influence(posts: DataFrame, error: float = 1e-5, checkpoint=None) -> DataFra
     solution relative to the smallest score possible. Scores sum to 1.
     """
     cut = checkpoint or session.checkpoint
-    quoted = posts.select(F.col("id").alias("quoted_status_id"), F.col("user_id").alias("to"))
-    quotes = join_hot(posts.where("quoted_status_id IS NOT NULL AND user_id IS NOT NULL"), quoted, "quoted_status_id", "inner")
-    pairs = quotes.where("to IS NOT NULL AND to <> user_id").groupBy(F.col("user_id").alias("from"), "to").agg(F.count("*").alias("w"))
-    pairs = cut(pairs)
+    pairs = cut(quotes_between(posts))
     out = pairs.groupBy(F.col("from").alias("user_id")).agg(F.sum("w").alias("passes"))
     heard = pairs.groupBy(F.col("to").alias("user_id")).agg(F.count("*").alias("quoted_by"))
     authors = posts.select("user_id").where("user_id IS NOT NULL").distinct()
@@ -56,3 +61,31 @@ def influence(posts: DataFrame, error: float = 1e-5, checkpoint=None) -> DataFra
         change = new.agg(F.sum("step")).first()[0]
         scores = new.drop("step")
     return scores.select("user_id", "quoted_by", "score")
+
+
+def communities(posts: DataFrame, rounds: int = COMMUNITY_ROUNDS, checkpoint=None) -> DataFrame:
+    """``(user_id, community, members)``: authors who quote each other, by label propagation.
+
+    ``posts`` has one row per ``id`` with ``user_id`` and ``quoted_status_id``. Two authors
+    are linked by the number of quotes between them, either way; authors without a link
+    are left out. Everyone starts in a community of their own. In each round all authors
+    move at once to the community that they have most links to, ties to the smaller
+    number. Their strongest link counts once more for the community they are in, which
+    keeps pairs from swapping places for ever. Nothing is random, so runs agree.
+    """
+    cut = checkpoint or session.checkpoint
+    one_way = cut(quotes_between(posts))
+    other_way = one_way.select(F.col("to").alias("from"), F.col("from").alias("to"), "w")
+    links = cut(one_way.unionByName(other_way).groupBy("from", "to").agg(F.sum("w").alias("w")))
+    authors = links.groupBy(F.col("from").alias("user_id")).agg(F.max("w").alias("strongest"))
+    authors = cut(authors.withColumn("community", F.col("user_id")))
+    for _ in range(rounds):
+        theirs = authors.select(F.col("user_id").alias("to"), "community")
+        pulls = join_hot(links, theirs, "to", "inner").select(F.col("from").alias("user_id"), "community", "w")
+        stays = authors.select("user_id", "community", F.col("strongest").alias("w"), "strongest")
+        sums = pulls.unionByName(stays, allowMissingColumns=True).groupBy("user_id", "community")
+        sums = sums.agg(F.sum("w").alias("w"), F.max("strongest").alias("strongest"))
+        best = F.min_by("community", F.struct(-F.col("w"), F.col("community"))).alias("community")
+        authors = cut(sums.groupBy("user_id").agg(F.max("strongest").alias("strongest"), best))
+    sizes = authors.groupBy("community").agg(F.count("*").alias("members"))
+    return join_hot(authors, sizes, "community", "inner").select("user_id", "community", "members")

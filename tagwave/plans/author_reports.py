@@ -42,3 +42,8 @@ FROM latest LEFT JOIN home USING (user_id)
 def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors by influence: those quoted by authors who are themselves much quoted score high."""
     return authors.influence(_latest_posts(spark, data_dir))
+
+
+def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of authors who quote each other, the same on every run."""
+    return authors.communities(_latest_posts(spark, data_dir))
