@@ -1,9 +1,9 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
 Most words of a corpus repeat, so each worker remembers the ids of the
-white-space-delimited chunks that it has seen. The result is
-that of ``Tokenizer.encode(text, add_special_tokens=False)`` with the strings of
-special tokens read as ordinary text.
+white-space-delimited chunks that it has seen, and those of some of the pieces
+in them. The result is that of ``Tokenizer.encode(text, add_special_tokens=False)``
+with the strings of special tokens read as ordinary text.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ _WHITE, _BLACK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: Cuts a text where every match of ``BYTE_LEVEL_PATTERN`` must end, so that each chunk can be split by itself.
 BYTE_LEVEL_CHUNKS = rf" ?{_BLACK}+|{_WHITE}+(?!{_BLACK})|{_WHITE}+"
 
+#: So many pieces of chunks are remembered at a time.
+PIECES = 100_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of vocabulary file ``name`` in ``folder``, by default that of ``TOKENIZER_DIR``."""
@@ -55,7 +58,9 @@ class TextEncoder:
         self._pieces_of = regex.compile(splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN).findall
         # Chunks end where a piece must end. Vocabularies with a Split step drop white space; the others keep it.
         self._chunks_of = re.compile(r"[^ \t\n\r\f\v]+" if splits else BYTE_LEVEL_CHUNKS).findall
-        self._chunks = Memo(self._encode_chunk)
+        self._chunk_ids = Memo(self._encode_chunk).__getitem__
+        # Mostly punctuation and words beside it. A small table has most of what repeats.
+        self._piece_ids = Memo(self._encode_piece, size=PIECES).__getitem__
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self._letters)
@@ -64,10 +69,12 @@ class TextEncoder:
     def _encode_chunk(self, chunk: str) -> bytes:
         if self._normalizer is not None:
             chunk = self._ascii_case(chunk) if chunk.isascii() else self._normalizer.normalize_str(chunk)
-        return b"".join([self._encode_piece(piece) for piece in self._pieces_of(chunk)])
+        if chunk.removeprefix(" ").isalpha():
+            return self._piece_ids(chunk)
+        return b"".join(map(self._piece_ids, self._pieces_of(chunk)))
 
     def __call__(self, text: str | None) -> bytes:
-        return b"".join([self._chunks[chunk] for chunk in self._chunks_of(text or "")])
+        return b"".join(map(self._chunk_ids, self._chunks_of(text or "")))
 
 
 @functools.lru_cache(maxsize=2)
