@@ -10,6 +10,8 @@ from tagwave.operators.joins import join_hot
 
 DAMPING = 0.85
 COMMUNITY_ROUNDS = 10
+#: Rounds join by shuffles alone: a broadcast would send each round's scores through the driver again.
+SHUFFLED = "merge"
 
 
 def home_countries(posts: DataFrame) -> DataFrame:
@@ -54,9 +56,9 @@ def influence(posts: DataFrame, error: float = 1e-5, checkpoint=None) -> DataFra
     while n and change * DAMPING / (1 - DAMPING) > error * (1 - DAMPING) / n:
         idle = scores.where("passes IS NULL").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         givers = scores.where("passes IS NOT NULL").select(F.col("user_id").alias("from"), (F.col("score") / F.col("passes")).alias("each"))
-        given = join_hot(pairs, givers, "from", "inner").groupBy(F.col("to").alias("user_id")).agg(F.sum(F.col("w") * F.col("each")).alias("given"))
+        given = join_hot(pairs, givers.hint(SHUFFLED), "from", "inner").groupBy(F.col("to").alias("user_id")).agg(F.sum(F.col("w") * F.col("each")).alias("given"))
         base = (1 - DAMPING) / n + DAMPING * idle / n
-        new = scores.join(given, "user_id", "left").withColumn("new", F.lit(base) + DAMPING * F.coalesce("given", F.lit(0.0)))
+        new = scores.join(given.hint(SHUFFLED), "user_id", "left").withColumn("new", F.lit(base) + DAMPING * F.coalesce("given", F.lit(0.0)))
         new = cut(new.select("user_id", "passes", "quoted_by", F.abs(F.col("new") - F.col("score")).alias("step"), F.col("new").alias("score")))
         change = new.agg(F.sum("step")).first()[0]
         scores = new.drop("step")
@@ -81,7 +83,7 @@ def communities(posts: DataFrame, rounds: int = COMMUNITY_ROUNDS, checkpoint=Non
     authors = cut(authors.withColumn("community", F.col("user_id")))
     for _ in range(rounds):
         theirs = authors.select(F.col("user_id").alias("to"), "community")
-        pulls = join_hot(links, theirs, "to", "inner").select(F.col("from").alias("user_id"), "community", "w")
+        pulls = join_hot(links, theirs.hint(SHUFFLED), "to", "inner").select(F.col("from").alias("user_id"), "community", "w")
         stays = authors.select("user_id", "community", F.col("strongest").alias("w"), "strongest")
         sums = pulls.unionByName(stays, allowMissingColumns=True).groupBy("user_id", "community")
         sums = sums.agg(F.sum("w").alias("w"), F.max("strongest").alias("strongest"))

@@ -27,6 +27,22 @@ def test_influence_solves_its_equation(spark):
     assert {r.user_id: r.quoted_by for r in got} == {1: 0, 2: 1, 3: 2, 4: 0}
 
 
+def test_no_round_broadcasts_its_scores(spark):
+    plans = []
+
+    def cut(df):
+        done = df.checkpoint()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    posts = spark.createDataFrame([(i, i % 50, i * 7 % 400) for i in range(400)], "id bigint, user_id bigint, quoted_status_id bigint")
+    authors.influence(posts, checkpoint=cut)
+    ranks, plans = plans[2:], []
+    assert len(ranks) > 3 and not any("Broadcast" in p for p in ranks)
+    authors.communities(posts, 3, cut)
+    assert len(plans) == 6 and not any("Broadcast" in p for p in plans[3:])
+
+
 def plain_communities(posts, rounds):
     author = {i: user for i, user, _ in posts}
     links = Counter()
