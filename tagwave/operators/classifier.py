@@ -21,8 +21,14 @@ broadcast. Scores are summed with a map-side partial aggregate per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tagwave.functions import split as sp
 from tagwave.functions import text as tx
@@ -126,6 +132,36 @@ def best_label(scores: DataFrame, keys: tuple = ("id",)) -> DataFrame:
     )
 
 
+def best_label_in_place(model: DataFrame) -> Callable[[Column], Column]:
+    """A function of a row's array of words: its ``struct<predicted_label, confidence>``, as ``best_label`` of ``score`` gives.
+
+    Rows are scored as they are read, so nothing is shuffled and a task holds the scores
+    of one batch of rows. Every task gets the whole ``model``, which must be small.
+    Without a matching word both fields are NULL.
+    """
+    entries = model.select("word", "label", "word_count").toArrow().group_by("word").aggregate([("label", "list"), ("word_count", "list")])
+    vocabulary, labels, counts = (entries[c].combine_chunks() for c in ("word", "label_list", "word_count_list"))
+
+    @arrow_udf("predicted_label int, confidence bigint")
+    def best(words: pa.Array) -> pa.Array:
+        place = pc.index_in(words.flatten(), value_set=vocabulary)
+        row = np.repeat(np.arange(len(words)), pc.fill_null(pc.list_value_length(words), 0).to_numpy())
+        row, place = row[place.is_valid().to_numpy(zero_copy_only=False)], place.drop_null()
+        matched = labels.take(place)
+        row = np.repeat(row, pc.list_value_length(matched).to_numpy())
+        matches = pa.table({"row": row, "label": matched.flatten(), "weight": counts.take(place).flatten()})
+        totals = matches.group_by(["row", "label"], use_threads=False).aggregate([("weight", "sum")])
+        totals = totals.sort_by([("row", "ascending"), ("weight_sum", "descending"), ("label", "ascending")])
+        found, first = np.unique(totals["row"].to_numpy(), return_index=True)
+        at = np.full(len(words), -1)
+        at[found] = first
+        at = pa.array(at, mask=at < 0)
+        columns = [totals[c].combine_chunks().take(at) for c in ("label", "weight_sum")]
+        return pa.StructArray.from_arrays([columns[0].cast(pa.int32()), columns[1]], ["predicted_label", "confidence"])
+
+    return best
+
+
 def predict(
     test_docs: DataFrame, model: DataFrame, fallback: str | None = "label", small_model: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwave import schemas, session
@@ -268,25 +268,35 @@ def raw_topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def score_unlabelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on every labelled post and predict a topic for every raw post.
 
-    A raw row is identified by its delivery ``(id, received_at)`` up to exact
-    copies. Token matches are summed per delivery, so copies pool their
-    tokens; dividing by the number of copies gives each row its own score. Each
-    delivery then returns as often as it was copied.
-    Only keys and tokens are shuffled, never the post text.
+    Posts are scored as they are read, unless the model is too large to be sent to
+    every task. A post without an id or a time of receipt gets no prediction.
     """
     docs = clf.prepare(tables.topic_posts(spark, data_dir))
     index = materialized_index(docs)
     sizes = Sizes(index)
     model = clf.train(clf.labelled(docs, index, sizes.small_index))
     raw = tables.raw_posts(spark, data_dir)
+    words = tx.words(tx.document_text("text", "user.description"))
+    names = clf.broadcast_if(index.select(F.col("label").alias("predicted_label"), F.col("topic").alias("predicted_topic")), sizes.small_index)
+    if sizes.small_model:
+        known = F.col("id").isNotNull() & F.col("received_at").isNotNull()
+        best = raw.select("id", clf.best_label_in_place(model)(F.when(known, words)).alias("best")).select("id", "best.*")
+        return best.join(names, "predicted_label", "left").select("id", "predicted_topic", F.coalesce("confidence", F.lit(0)).alias("score"))
+    return _scored_by_delivery(raw, words, model, names)
+
+
+def _scored_by_delivery(raw: DataFrame, words: Column, model: DataFrame, names: DataFrame) -> DataFrame:
+    """Predictions by a model of any size, which meets the posts' words in a join.
+
+    A raw row is identified by its delivery ``(id, received_at)`` up to exact
+    copies. Token matches are summed per delivery, so copies pool their
+    tokens; dividing by the number of copies gives each row its own score. Each
+    delivery then returns as often as it was copied.
+    Only keys and tokens are shuffled, never the post text.
+    """
     keys = ("id", "received_at")
-    toks = raw.select(*keys, F.explode(tx.words(tx.document_text("text", "user.description"))).alias("word"))
-    scores = clf.score(toks, model, keys=keys, small_model=sizes.small_model)
-    best = clf.best_label(scores, keys=keys)
-    names = index.select(F.col("label").alias("predicted_label"), F.col("topic").alias("predicted_topic"))
-    named = best.join(clf.broadcast_if(names, sizes.small_index), "predicted_label").select(
-        *keys, "predicted_topic", "confidence"
-    )
+    scores = clf.score(raw.select(*keys, F.explode(words).alias("word")), model, keys=keys)
+    named = clf.best_label(scores, keys=keys).join(names, "predicted_label").select(*keys, "predicted_topic", "confidence")
     copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     rows = copies.join(named, list(keys), "left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
     return rows.select("id", "predicted_topic", F.coalesce(F.expr("confidence div copies"), F.lit(0)).alias("score"))

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagwave.functions import text as tx
 from tagwave.operators import classifier as clf
+from tagwave.plans import classifier_jobs as cj
+from tests.test_plans import plan
 
 # (id, train, topic, text, user_description); made up for the test.
 POSTS = [
@@ -70,3 +73,22 @@ def test_split_hash_matches_known_values(spark):
     df = spark.createDataFrame([(0,), (1,), (42,), (900000000000000001,)], "id long")
     got = [(r.h, r.t) for r in df.select(sp.id_hash("id").alias("h"), sp.is_train("id").alias("t")).collect()]
     assert got == [(-1670924195, True), (-1712319331, True), (1316951768, False), (892964411, True)]
+
+
+def test_rows_scored_in_place_equal_joined_scores(docs):
+    model = clf.train(docs)
+    words = tx.words(tx.document_text("text", "user_description"))
+    got = docs.select("id", clf.best_label_in_place(model)(words).alias("best")).select("id", "best.*").collect()
+    want = {r.id: (r.predicted_label, r.confidence) for r in clf.best_label(clf.score(clf.tokens(docs, "id"), model)).collect()}
+    assert {r.id: r[1:] for r in got} == {r.id: want.get(r.id, (None, None)) for r in got} and len(got) == len(POSTS)
+    nothing = docs.select(clf.best_label_in_place(model.limit(0))(words).alias("best")).distinct().collect()
+    assert [tuple(r.best) for r in nothing] == [(None, None)]
+
+
+def test_unlabelled_posts_are_not_shuffled(spark, data_dir, monkeypatch):
+    in_place = cj.score_unlabelled_posts(spark, data_dir)
+    assert "hashpartitioning" not in plan(in_place)
+    monkeypatch.setattr(clf, "MAX_BROADCAST_ROWS", 100)
+    joined = cj.score_unlabelled_posts(spark, data_dir)
+    assert "hashpartitioning" in plan(joined)
+    assert sorted(in_place.collect(), key=repr) == sorted(joined.collect(), key=repr)
