@@ -46,10 +46,10 @@ def delete_posts_job(spark: SparkSession, posts_path: str, raw_lines: DataFrame)
     removed = session.checkpoint(
         join_hot(live, notices, "id", "left_semi").groupBy("id", "buckets", "bucket").agg(F.count(F.lit(1)).alias("n"))
     )
-    touched = stored.join(removed.select("buckets", "bucket").distinct(), ["buckets", "bucket"], "left_semi")
+    touched = stored.join(F.broadcast(removed.select("buckets", "bucket").distinct()), ["buckets", "bucket"], "left_semi")
     kept = join_hot(touched, removed.select("id"), "id", "left_anti").select(STORED_POST.names)
     gone = removed.select("id", "buckets", "bucket", F.lit(True).alias("deleted"))
-    post_tables.replace_buckets(session.checkpoint(kept.unionByName(gone, allowMissingColumns=True)), posts_path)
+    post_tables.replace_buckets(kept.unionByName(gone, allowMissingColumns=True), posts_path)
     return notices.join(removed, "id", "left").select("id", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_removed"))
 
 

@@ -4,8 +4,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tagwave import schemas
+from tagwave import schemas, session
 from tagwave.operators import hashtags as ht
 from tagwave.plans import post_tables as pt
 from tagwave.sources import files
@@ -93,8 +94,6 @@ def test_reader_is_chosen_by_suffix(spark, scratch_dir):
 
 
 def test_upsert_is_idempotent(spark, data_dir, scratch_dir):
-    from pyspark.sql import functions as F
-
     from tagwave.operators import dedup, normalize as nz
     from tagwave.sources import tables
 
@@ -109,3 +108,17 @@ def test_upsert_is_idempotent(spark, data_dir, scratch_dir):
     twice = sorted(pt.read_keyed_table(spark, path).collect(), key=repr)
     assert once == twice
     assert len(once) == posts.select("id").distinct().count()
+
+
+def test_a_merge_writes_nothing_but_the_table(spark, scratch_dir):
+    def shared_files():
+        return {os.path.join(at, f) for at, _, names in os.walk(session.shared_dir(spark).removeprefix("file:")) for f in names}
+
+    rows = spark.createDataFrame(
+        [(i, "t", None, None, None, None, None, None, None, None) for i in range(50)], pt.CLEAN_WITH_RECEIPT
+    ).withColumn("received_at", F.timestamp_seconds("id"))
+    pt.write_keyed_table(rows.where("id < 30"), f"{scratch_dir}/keyed", 10)
+    before = shared_files()
+    pt.merge_batch(spark, f"{scratch_dir}/keyed", rows.where("id > 20"))
+    assert shared_files() <= before
+    assert sorted(r.id for r in pt.read_keyed_table(spark, f"{scratch_dir}/keyed").collect()) == list(range(50))
