@@ -9,17 +9,19 @@ crosses a document boundary.
 
 from __future__ import annotations
 
-from array import array
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StructField, StructType
 
 from tagwave.llm.token_ids import text_encoder
 
 LONGEST = 2048
 ID_BYTES = 4
+#: About so many bytes of ids are held before they are handed to Spark.
+HELD_BYTES = 4 << 20
 
 
 def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
@@ -29,26 +31,25 @@ def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
     return [longest] * (n // longest) + digits
 
 
-def _pieces(tokenizer_path: str, end_id: int, longest: int):
-    kind = pa.list_(
-        pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
-    )
-    end = array("I", [end_id]).tobytes()
-
-    @arrow_udf("array<struct<start: bigint, length: bigint, ids: binary, doc_tokens: bigint>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        encode, out = text_encoder(tokenizer_path), []
-        for text in texts.to_pylist():
-            ids, start, cut = encode(text) + end, 0, []
-            total = len(ids) // ID_BYTES
-            for length in piece_lengths(total, longest):
-                stop = start + length
-                cut.append((start, length, ids[start * ID_BYTES : stop * ID_BYTES], total))
-                start = stop
-            out.append(cut)
-        return pa.array(out, kind)
-
-    return pieces
+def sequences(docs: pa.RecordBatch, encode: Callable[[str | None], bytes], end_id: int, longest: int = LONGEST) -> Iterator[pa.RecordBatch]:
+    """The sequences of a batch of ids and texts, in batches of about ``HELD_BYTES``."""
+    end = end_id.to_bytes(ID_BYTES, "little")
+    rows, starts, lengths, pieces, totals, held = [], [], [], [], [], 0
+    for row, text in enumerate(docs.column(1)):
+        ids, start = encode(text.as_py()) + end, 0
+        total = len(ids) // ID_BYTES
+        for length in piece_lengths(total, longest):
+            rows.append(row)
+            starts.append(start)
+            lengths.append(length)
+            pieces.append(ids[start * ID_BYTES : (start + length) * ID_BYTES])
+            totals.append(total)
+            start += length
+        held += len(ids)
+        if held >= HELD_BYTES or row == docs.num_rows - 1:
+            columns = [docs.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, (starts, lengths, pieces, totals))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+            rows, starts, lengths, pieces, totals, held = [], [], [], [], [], 0
 
 
 def pack_documents(
@@ -70,12 +71,14 @@ def pack_documents(
     Nothing is shuffled: a document is packed where it is read.
     """
     key, body = (F.col(c) if isinstance(c, str) else c for c in (doc_id, text))
-    pieces = _pieces(tokenizer_path, end_id, longest)
-    # Every document has a piece. A plain explode would add a filter for that, and with it a second encoding.
-    rows = docs.select(key.alias("doc_id"), pieces(body).alias("pieces")).select("doc_id", F.explode_outer("pieces").alias("piece"))
-    return (
-        rows.select("doc_id", "piece.*")
-        .sortWithinPartitions("length")
-        .withColumn("sequence_id", F.monotonically_increasing_id())
-        .withColumn("offset", F.lit(0).cast("long"))
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(tokenizer_path)
+        for batch in batches:
+            yield from sequences(batch, encode, end_id, longest)
+
+    texts = docs.select(key.alias("doc_id"), body.alias("text"))
+    own_id = StructField("doc_id", texts.schema["doc_id"].dataType)
+    rows = texts.mapInArrow(cut, StructType([own_id, *StructType.fromDDL("start bigint, length bigint, ids binary, doc_tokens bigint")]))
+    ordered = rows.sortWithinPartitions("length")
+    return ordered.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))

@@ -9,7 +9,6 @@ curve that is fitted on labelled texts outside the dictionaries.
 
 from __future__ import annotations
 
-import functools
 import random
 from collections.abc import Iterator
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tagwave.llm import tables
+from tagwave.llm.memo import for_stage
 
 BLOCK = 1024
 DICTIONARY_BYTES = 112 << 10
@@ -44,7 +44,7 @@ def build_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-@functools.lru_cache(maxsize=4)
+@for_stage
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     if len(dictionary) < 8:  # zstandard's least size
         return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
@@ -92,7 +92,7 @@ def raw_score(text: str | Column, good: bytes, bad: bytes) -> Column:
 
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([goodness(text, good, bad) for text in texts.to_pylist()], pa.float64())
+        return pa.array([goodness(text.as_py(), good, bad) for text in texts], pa.float64())
 
     return score(F.col(text) if isinstance(text, str) else text)
 

@@ -146,6 +146,6 @@ def mask_secrets(text: str | Column) -> Column:
 
     @arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array(map(masked, texts.to_pylist()), pa.string())
+        return pa.array((masked(text.as_py()) for text in texts), pa.string())
 
     return mask(F.col(text) if isinstance(text, str) else text)

@@ -53,7 +53,7 @@ def fingerprint(text: str | Column, shingle: int = 4) -> Column:
 
     @arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:
-        values = np.array([fingerprint_of(text, shingle) for text in texts.to_pylist()], np.uint64)
+        values = np.array([fingerprint_of(text.as_py(), shingle) for text in texts], np.uint64)
         return pa.array(values.view(np.int64))
 
     return prints(F.col(text) if isinstance(text, str) else text)

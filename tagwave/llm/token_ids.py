@@ -8,7 +8,6 @@ with the strings of special tokens read as ordinary text.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -17,7 +16,7 @@ from array import array
 import regex
 from tokenizers import Tokenizer
 
-from tagwave.llm.memo import Memo
+from tagwave.llm.memo import Memo, for_stage
 
 #: The split pattern of byte-level vocabularies, as published with them.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,7 +76,7 @@ class TextEncoder:
         return b"".join(map(self._chunk_ids, self._chunks_of(text or "")))
 
 
-@functools.lru_cache(maxsize=2)
+@for_stage
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a vocabulary file, loaded once per worker."""
     return TextEncoder(path)

@@ -3,13 +3,15 @@
 import functools
 import os
 import struct
+import types
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagwave.llm import byte_bpe, packing, stores, token_files
+from tagwave.llm import byte_bpe, memo, packing, stores, token_files
 from tagwave.llm.token_ids import BYTE_LEVEL_PATTERN, text_encoder, tokenizer_file
 
 TEXTS = [
@@ -103,6 +105,28 @@ def test_packing_holds_every_id_once(docs):
         assert {r.doc_tokens for r in own} == {sum(r.length for r in own)}
 
 
+def test_packing_hands_over_few_ids_at_a_time(monkeypatch):
+    """Memory does not follow the number of documents that come in at once."""
+    monkeypatch.setattr(packing, "HELD_BYTES", 1000)
+    docs = pa.record_batch([pa.array(range(400)), pa.array(["one two three"] * 400)], ["doc_id", "text"])
+    batches = list(packing.sequences(docs, lambda text: bytes(120), 1))
+    assert max(b["ids"].nbytes for b in batches) < 2000
+    assert sum(sum(b["length"].to_pylist()) for b in batches) == 400 * 31
+
+
+def test_workers_let_go_of_tools_of_earlier_stages(monkeypatch):
+    made, stage = [], types.SimpleNamespace(stageId=lambda: 1)
+    monkeypatch.setattr(memo, "_tools", {})
+    monkeypatch.setattr(memo, "TaskContext", types.SimpleNamespace(get=lambda: stage))
+    tool = memo.for_stage(lambda name: made.append(name) or [name])
+    for name in "abab":
+        tool(name)
+    assert made == ["a", "b"]
+    stage.stageId = lambda: 2
+    assert tool("b") == ["b"] and made == ["a", "b"]
+    assert [args for _, args in memo._tools] == [("b",)]
+
+
 def test_packing_an_empty_table(spark, docs):
     assert packing.pack_documents(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
 
