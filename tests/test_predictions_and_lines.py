@@ -54,6 +54,21 @@ def test_csv_keeps_every_text(spark, scratch_dir):
     assert [r.text for r in back.orderBy("id").collect()] == [t or "" for t in texts]
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch_dir):
+    texts = ["\\N", "", "null", '"', "a\\", " b ", "c\r\nd", ",", "\\\\N", "\\n", "\\\n", "\\\\n\n\\", "\\\\\r", '"\n"', "\n", "\r", "\u2028\x85\x0b"] * 40
+    rows = spark.createDataFrame(list(enumerate(texts)), "id bigint, `a.text` string")
+    files.write_csv_report(rows, f"{scratch_dir}/csv", row_per_line=True)
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        back = files.read_csv_report(spark, f"{scratch_dir}/csv", rows.schema, row_per_line=True)
+        assert back.rdd.getNumPartitions() > 4
+        assert [r["a.text"] for r in back.orderBy("id").collect()] == texts
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_outputs_of_two_inputs_stay_apart(spark):
     assert session.output_dir(spark, "x", "/a") == session.output_dir(spark, "x", "/a/") != session.output_dir(spark, "x", "/b")
 
