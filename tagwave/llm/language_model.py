@@ -9,14 +9,19 @@ vocabulary and that place. Texts are read once from left to right. The state is
 longest known context; where it has no arc for the next word, the walk follows failure
 arcs until one has, and adds up the weights on its way.
 
-The automaton grows with the corpus, so it is never whole in one place. N-grams go by
-64-bit keys, and ranges of keys are the buckets of a table. Texts are read in blocks:
-each block asks the buckets for the states and arcs that its own texts use. A common
-n-gram is asked for once by each block, so no bucket gets more than its share.
+The automaton grows with the corpus, so it is never whole in one place, and it is not
+stored. Texts are read in blocks. Each block sends the distinct word sequences that start
+in it to buckets, sorted, so that sequences share their first words; shorter n-grams and
+contexts are beginnings of these sequences. A bucket adds up what all blocks have counted
+and tells each block the sums for the sequences that it has sent. One exchange thus both
+trains and scores, and a text that does both is sent once.
 """
 
 from __future__ import annotations
 
+import functools
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,25 +29,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from tagwave.llm import tables
+from tagwave import session
+from tagwave.llm import stores, tables
 from tagwave.llm.memo import Memo
 
 #: Ends every text. No word holds a space, so this is none.
 END = b" "
 DISCOUNT = 0.5
-#: Tokens that are read together, and bytes of text whose n-grams share a bucket.
-BLOCK_TOKENS = 1 << 19
+#: Tokens that are read together, and bytes of text whose sequences share a bucket.
+BLOCK_TOKENS = 1 << 20
 BUCKET_BYTES = 8 << 20
 #: Tokens whose arcs are held as Python lists at a time.
 WALK_TOKENS = 1 << 16
 
-END_KEY = np.uint64(xxhash.xxh64_intdigest(END))
-COUNTS = "keys array<bigint>, n array<bigint>, followers array<bigint>"
+#: Word keys: nothing (after the end of a text), the end token, then common words by number. Other words go by 64-bit hashes.
+NOTHING, END_KEY, FIRST_WORD, RARE = 0, 1, 2, (1 << 16) - 1
+#: Sequences that start with a word below this key are dealt by their first two words, since one word may start very many.
+HOT = 1 << 12
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -50,123 +59,101 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: the key of the n-gram that ends at each token, its context's key, and whether it exists.
+def _common_words(texts: DataFrame) -> dict[bytes, int]:
+    """Short keys for the most common words. They save room; no probability depends on them."""
+    room = RARE - FIRST_WORD
 
-    ``words`` are the keys of whole texts in a row, after one end token. A text
-    follows an end token, and no n-gram reaches further back.
-    """
-    key, context, exists = words, np.zeros_like(words), np.arange(len(words)) > 0
-    yield key, context, exists
-    inside = np.concatenate([[False], words[:-1] != END_KEY])
-    for length in range(2, order + 1):
-        context = np.concatenate([context[:1] * 0, key[:-1]])
-        key = context * np.uint64(0x9E3779B97F4A7C15) + words
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            key = (key ^ (key >> np.uint64(shift))) * np.uint64(factor)
-        key ^= key >> np.uint64(31)
-        if length > 2:
-            exists = np.concatenate([[False], exists[:-1]]) & inside
-        yield key, context, exists
-
-
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pa.concat_arrays([pa.array([], pa.int64()), *(c.flatten() for c in column.chunks if len(c))]).to_numpy()
-
-
-def _lengths(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(column).to_numpy().astype(np.int64)
-
-
-def _keys(column: pa.ChunkedArray) -> np.ndarray:
-    return _flat(column).view(np.uint64)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the keys, and where each distinct key starts in it."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)])
-
-
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
-
-
-def _dealt(buckets: int, keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """Sorted keys and their columns as one row for each bucket that has some; the bucket comes first."""
-    width = (1 << 64) // buckets + 1
-    edges = np.searchsorted(keys, np.array([b * width for b in range(buckets)], np.uint64))
-    ends = np.append(edges[1:], len(keys))
-    some = np.flatnonzero(ends > edges)
-    offsets = np.append(edges[some], len(keys))
-    return [pa.array(some, pa.int64()), *(_lists(offsets, c) for c in (keys, *columns))]
-
-
-def _count(texts: DataFrame, order: int, buckets: int) -> DataFrame:
-    """``bucket, keys, n, followers, tokens, vocabulary``: several rows a bucket, whose values for a key add up.
-
-    ``n`` counts an n-gram and ``followers`` the distinct words after it.
-    """
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo(xxhash.xxh64_intdigest)
-
-        def counted(words: list[int]) -> pa.RecordBatch:
-            levels = list(ngrams(np.array([int(END_KEY), *words], np.uint64), order))
-            keys, contexts = (np.concatenate([level[k][level[2]] for level in levels]) for k in (0, 1))
-            order_of, starts = _distinct(keys)
-            first = order_of[starts]
-            n = np.diff(np.append(starts, len(keys)))
-            return pa.RecordBatch.from_arrays(_dealt(buckets, keys[first], contexts[first], n), ["bucket", "keys", "contexts", "n"])
-
-        words = []
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words += [known[word] for word in tokens(text)]
-                if len(words) >= BLOCK_TOKENS:
-                    yield counted(words)
-                    words = []
-        if words:
-            yield counted(words)
-
-    def merge(parts: pa.Table) -> pa.Table:
-        keys, contexts, n = _keys(parts["keys"]), _keys(parts["contexts"]), _flat(parts["n"])
-        order_of, starts = _distinct(keys)
-        first = order_of[starts]
-        n, contexts = np.add.reduceat(n[order_of], starts), contexts[first]
-        alone = contexts == 0
-        whole = np.array([0, len(first)])
-        own = [parts["bucket"][:1].combine_chunks(), _lists(whole, keys[first]), _lists(whole, n), _lists(whole, np.zeros_like(n))]
-        own += [pa.array([n[alone].sum()], pa.int64()), pa.array([alone.sum()], pa.int64())]
-        before, followers = np.unique(contexts[~alone], return_counts=True)
-        bucket, before, none, followers = _dealt(buckets, before, np.zeros_like(followers), followers)
-        zeros = pa.array(np.zeros(len(bucket), np.int64))
-        names = ["bucket", "keys", "n", "followers", "tokens", "vocabulary"]
-        return pa.concat_tables([pa.table(own, names), pa.table([bucket, before, none, followers, zeros, zeros], names)])
-
-    parts = texts.mapInArrow(partial, "bucket bigint, keys array<bigint>, contexts array<bigint>, n array<bigint>")
-    return parts.groupBy("bucket").applyInArrow(merge, f"bucket bigint, {COUNTS}, tokens bigint, vocabulary bigint")
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each wanted key among sorted keys, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def _answer(held: pa.Table, asked: pa.Table) -> pa.Table:
-    """What a bucket knows of the n-grams that each block asks for."""
-    keys, wanted = _keys(held["keys"]), _keys(asked["keys"])
-    order, starts = _distinct(keys)
-    at, known = _find(keys[order[starts]], wanted)
-    sums = [np.add.reduceat(_flat(held[c])[order], starts)[at[known]] if len(keys) else np.zeros(0, np.int64) for c in ("n", "followers")]
-    rows = np.repeat(np.arange(asked.num_rows), _lengths(asked["keys"]))
-    found = np.bincount(rows[known], minlength=asked.num_rows)
-    offsets = np.concatenate([[0], np.cumsum(found)])
-    return pa.table([asked["block"], *(_lists(offsets, c) for c in (wanted[known], *sums))], ["block", "keys", "n", "followers"])
+                counts.update((text or "").encode().lower().split())
+                if len(counts) > 16 * room:
+                    counts = Counter(dict(counts.most_common(room)))
+        words, n = zip(*counts.most_common(room), strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "word binary, n bigint").where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = tables.saved(counts.where("n > 1").withColumn("step", F.floor(F.log2("n") * 16)), "repeated-words")
+    # The lowest frequency from which on all words find room, so that no task has to sort them all.
+    least, words = 0, 0
+    for step, more in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        words += more
+        if words > room:
+            least = step + 1
+            break
+    top = counts.where(F.col("step") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return {END: END_KEY} | {word: key for key, word in enumerate(top["word"].to_pylist(), FIRST_WORD)}
+
+
+def _squeeze(*columns: np.ndarray) -> bytes:
+    """Compressed columns of numbers, byte by byte: the high bytes of small numbers take no room."""
+    return zstandard.compress(b"".join(c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns))
+
+
+def _columns(data: bytes, kinds: list[str], sizes: list[int]) -> list[np.ndarray]:
+    """The columns that ``_squeeze`` has compressed."""
+    data, at, out = np.frombuffer(zstandard.decompress(data), np.uint8), 0, []
+    for kind, size in zip(kinds, sizes, strict=True):
+        width = np.dtype(kind).itemsize
+        out.append(np.frombuffer(data[at : at + size * width].reshape(width, size).T.tobytes(), kind))
+        at += size * width
+    return out
+
+
+def _short(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word keys in 16 bits, and the hashes of those that do not fit."""
+    return np.minimum(keys, RARE).astype(np.uint16), keys[keys >= RARE]
+
+
+def _long(short: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The word keys that ``_short`` has cut."""
+    keys = short.astype(np.uint64)
+    keys[short == RARE] = hashes
+    return keys
+
+
+def _extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64-bit keys of sequences that go on with one more word each."""
+    key = sequences * np.uint64(0x9E3779B97F4A7C15) + words + np.uint64(1)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        key = (key ^ (key >> np.uint64(shift))) * np.uint64(factor)
+    return key ^ (key >> np.uint64(31))
+
+
+class Sequences:
+    """The sequences of ``order`` words that start at each word of a block, sorted by bucket.
+
+    ``words`` are the keys of whole texts in a row, after one end token. A text follows an
+    end token, and no sequence goes on after the next one. ``words[d]`` holds the sequences'
+    words at place ``d`` and ``runs[d]`` tells, in sorted order, where their first ``d + 1``
+    words change. ``sizes[b][d]`` counts these runs in the ``b``-th bucket that has any.
+    """
+
+    def __init__(self, words: np.ndarray, order: int, buckets: int):
+        starts = len(words) - 1
+        self.words, keys = [words[:-1]], [_extended(np.zeros(starts, np.uint64), words[:-1])]
+        for place in range(1, order):
+            word = np.append(words[place:], np.zeros(place - 1, np.uint64))[:starts]
+            if place > 1:
+                word = np.where(self.words[-1] <= END_KEY, np.uint64(NOTHING), word)
+            self.words.append(word)
+            keys.append(_extended(keys[-1], word))
+        dealt_by = np.where(words[:-1] < HOT, keys[:2][-1], keys[0])
+        bucket = (dealt_by >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        rank, bits = bucket, (64 - buckets.bit_length()) // order
+        for key in keys:
+            rank = rank << np.uint64(bits) | key >> np.uint64(64 - bits)
+        # A stable order is the same on every machine.
+        self.sorted = np.argsort(rank, kind="stable")
+        bucket = bucket[self.sorted]
+        self.runs, new = [], np.append(True, bucket[1:] != bucket[:-1])
+        self.buckets = bucket[new]
+        for key in keys:
+            ordered = key[self.sorted]
+            new = new | np.append(True, ordered[1:] != ordered[:-1])
+            self.runs.append(new)
+        self.sizes = np.stack([np.unique(bucket[run], return_counts=True)[1] for run in self.runs], axis=1)
 
 
 def _walk(arcs: list[np.ndarray], failures: list[np.ndarray]) -> np.ndarray:
@@ -197,91 +184,256 @@ def _size(texts: DataFrame) -> int:
 
 
 @dataclass
-class LanguageModel:
-    """A trained model: the counts of all n-grams as a table of buckets, and the corpus totals."""
+class _Counted:
+    """Blocks of texts with what the buckets have answered them, and the totals of the training texts.
+
+    ``n`` and ``followers`` count the hot words and the different words after them. Their first
+    place, that of no word, holds all tokens that are not hot and the number of their words.
+    """
 
-    counts: DataFrame
+    blocks: DataFrame
+    answers: DataFrame
     buckets: int
+    n: np.ndarray
+    followers: np.ndarray
+
+    @property
+    def tokens(self) -> int:
+        return int(self.n.sum())
+
+    @property
+    def vocabulary(self) -> int:
+        return int(self.followers[NOTHING] + (self.n[END_KEY:] > 0).sum())
+
+
+def _read_block(path: str) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block, and the keys of its words after one end token."""
+    store, name = stores.locate(path)
+    with store.open_input_file(name) as source:
+        docs = pa.ipc.open_stream(source).read_all().combine_chunks()
+    words, hashes = (docs[c].chunk(0).flatten().to_numpy() for c in ("words", "hashes"))
+    return docs, np.append(np.uint64(END_KEY), _long(words, hashes))
+
+
+def _count(rows: DataFrame, order: int) -> _Counted:
+    """Counts the sequences of all ``learned`` rows and answers the blocks; rows are ``doc_id, learned, asked, text``."""
+    buckets = 1 + _size(rows) // BUCKET_BYTES
+    common, folder = _common_words(rows), session.run_dir(rows.sparkSession, "text-blocks")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Memo(lambda word: common.get(word) or xxhash.xxh64_intdigest(word) | 1 << 63).__getitem__
+        first, blocks = TaskContext.get().partitionId() << 32, 0
+        held, words, ends = [], array("Q"), [0]
+
+        def written() -> pa.RecordBatch:
+            docs = pa.Table.from_batches(held)
+            keys = np.array(words, np.uint64)
+            rare = np.append(0, np.cumsum(keys >= RARE))[ends]
+            for name, offsets, values in zip(("words", "hashes"), (ends, rare), _short(keys), strict=True):
+                docs = docs.append_column(name, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)))
+            docs = docs.combine_chunks()
+            with stores.new_file(folder, ".arrow") as (path, out), pa.ipc.new_stream(out, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(docs)
+            return pa.RecordBatch.from_pydict({"block": [first + blocks], "path": [path]})
+
+        for batch in batches:
+            start, docs = 0, batch.select(["doc_id", "learned", "asked"])
+            for row, text in enumerate(batch.column("text"), 1):
+                words.extend(map(known, tokens(text.as_py())))
+                ends.append(len(words))
+                if len(words) >= BLOCK_TOKENS:
+                    held.append(docs.slice(start, row - start))
+                    yield written()
+                    start, blocks = row, blocks + 1
+                    held, words, ends = [], array("Q"), [0]
+            held.append(docs.slice(start))
+        if words:
+            yield written()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, path in (row.values() for batch in batches for row in batch.to_pylist()):
+            docs, words = _read_block(path)
+            some = Sequences(words, order, buckets)
+            learned = np.repeat(docs["learned"].to_numpy(), pc.list_value_length(docs["words"]).to_numpy())[some.sorted]
+            n = np.add.reduceat(learned.astype(np.uint32), np.flatnonzero(some.runs[-1]), dtype=np.uint32)
+            keys = [word[some.sorted][run] for word, run in zip(some.words, some.runs, strict=True)]
+            begins = [before[run] for before, run in zip(some.runs, some.runs[1:], strict=False)]
+            ends = np.cumsum(some.sizes, axis=0)
+            data, hashes = [], []
+            for start, end in zip((ends - some.sizes).tolist(), ends.tolist(), strict=True):
+                parts = [slice(*ends) for ends in zip(start, end, strict=True)]
+                short, rare = _short(np.concatenate([column[part] for column, part in zip(keys, parts, strict=True)]))
+                data.append(_squeeze(short, *(column[part] for column, part in zip(begins, parts[1:], strict=True)), n[parts[-1]]))
+                hashes.append(zstandard.compress(rare.tobytes()))
+            columns = [some.buckets.astype(np.int64), np.full(len(data), block), some.sizes.tolist(), data, hashes]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["bucket", "block", "sizes", "data", "hashes"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = np.array(asked["sizes"].to_pylist())
+        levels, begins, n = [[] for _ in range(order)], [[] for _ in range(order - 1)], []
+        for size, data, hashes in zip(sizes, asked["data"].to_pylist(), asked["hashes"].to_pylist(), strict=True):
+            short, *flags, counts = _columns(data, ["u2", *"?" * (order - 1), "u4"], [size.sum(), *size[1:], size[-1]])
+            words = _long(short, np.frombuffer(zstandard.decompress(hashes), np.uint64))
+            for level, part in zip(levels, np.split(words, np.cumsum(size)[:-1]), strict=True):
+                level.append(part)
+            for level, part in zip(begins, flags, strict=True):
+                level.append(part)
+            n.append(counts.astype(np.int64))
+        levels, begins = [np.concatenate(level) for level in levels], [np.concatenate(level) for level in begins]
+        # How often each run was counted, from the whole sequences to their first words.
+        counted = [np.concatenate(n)]
+        for begin in reversed(begins):
+            counted.insert(0, np.add.reduceat(counted[0], np.flatnonzero(begin)))
+        key, sums, followers, before = np.zeros(len(levels[0]), np.uint64), [], [], None
+        for depth, words in enumerate(levels):
+            parent = np.cumsum(begins[depth - 1]) - 1 if depth else slice(None)
+            key = _extended(key[parent], words)
+            _, first, same = np.unique(key, return_index=True, return_inverse=True)
+            total = np.bincount(same, counted[depth]).astype(np.int64)
+            if depth:
+                seen = first[total > 0]
+                followers.append(np.bincount(before[parent[seen]], minlength=before.max() + 1)[before])
+            else:
+                word = words[first]
+                leading = first
+            sums.append(total[same])
+            before = same
+        ends = np.cumsum(sizes, axis=0)
+        data = [
+            _squeeze(*(c[s:e] for columns in (sums, followers) for c, s, e in zip(columns, start, end, strict=False)))
+            for start, end in zip(ends - sizes, ends, strict=True)
+        ]
+        # A hot word has sequences in many buckets, so its counts are added up later.
+        own, after = sums[0][leading], followers[0][leading] if followers else np.zeros(len(leading), np.int64)
+        hot = word < HOT
+        totals = {
+            "word": [NOTHING, *word[hot].tolist()],
+            "n": [own[~hot].sum(), *own[hot]],
+            "followers": [(own[~hot] > 0).sum(), *after[hot]],
+        }
+        rows = len(data)
+        return pa.table(
+            {
+                "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+                "bucket": pa.array([*asked["bucket"].to_pylist(), None], pa.int64()),
+                "data": pa.array([*data, None], pa.binary()),
+                **{name: pa.array([None] * rows + [values], pa.list_(pa.int64())) for name, values in totals.items()},
+            }
+        )
+
+    blocks = tables.saved(rows.mapInArrow(encode, "block bigint, path string"), "text-block-list")
+    asked = blocks.repartition(max(1, blocks.count())).mapInArrow(ask, "bucket bigint, block bigint, sizes array<bigint>, data binary, hashes binary")
+    totals = "word array<bigint>, n array<bigint>, followers array<bigint>"
+    answered = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, f"block bigint, bucket bigint, data binary, {totals}")
+    answers = tables.saved(answered, "sequence-counts")
+    hot = answers.where("block IS NULL").select(F.explode(F.arrays_zip("word", "n", "followers")).alias("hot")).groupBy("hot.word")
+    n, followers = np.zeros(HOT, np.int64), np.zeros(HOT, np.int64)
+    for row in hot.agg(F.sum("hot.n").alias("n"), F.sum("hot.followers").alias("followers")).collect():
+        n[row.word], followers[row.word] = row.n, row.followers
+    return _Counted(blocks, answers.where("block IS NOT NULL").select("block", "bucket", "data"), buckets, n, followers)
+
+
+def _score(rows: DataFrame, order: int) -> DataFrame:
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of all ``asked`` rows under a model of all ``learned`` ones."""
+    model = _count(rows, order)
+    buckets, hot_n, hot_followers, places = model.buckets, model.n, model.followers, model.tokens + model.vocabulary + 1
+
+    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs, words = _read_block(block["path"][0].as_py())
+        some = Sequences(words, order, buckets)
+        kinds = ["i8"] * (2 * order - 1)
+        answered = [_columns(data, kinds, [*size, *size[:-1]]) for data, size in zip(answers.sort_by("bucket")["data"].to_pylist(), some.sizes, strict=True)]
+        columns = [np.concatenate(column) for column in zip(*answered, strict=True)]
+        hot = words < HOT
+        common = words[hot].astype(np.int64)
+
+        def at_ends(depth: int, column: np.ndarray, hot_counts: np.ndarray) -> np.ndarray:
+            """A count of each sequence's first words, at the place of the last of these."""
+            counts = np.zeros(len(words), np.int64)
+            counts[some.sorted] = column[np.cumsum(some.runs[depth]) - 1]
+            if not depth:
+                counts[hot] = hot_counts[common]
+            return np.append(np.zeros(depth, np.int64), counts)[: len(words)]
+
+        exists, inside = np.arange(len(words)) > 0, np.append(False, words[:-1] != END_KEY)
+        chance, before, after, arcs, failures = None, None, None, [], []
+        for depth in range(order):
+            n = at_ends(depth, columns[depth], hot_n)
+            follow = at_ends(depth, columns[order + depth], hot_followers) if depth < order - 1 else n
+            if not depth:
+                seen, chance = n > 0, (n + 1) / places
+                base = np.log10(chance)
+                arcs.append(base)
+                failures.append(np.zeros(len(words)))
+            else:
+                if depth > 1:
+                    exists = np.append(False, exists[:-1]) & inside
+                # What the arcs of a known context leave over goes to the shorter one; an unknown context passes everything on.
+                state = exists & (before > 0)
+                left = np.where(state, DISCOUNT * np.maximum(after, 1) / np.maximum(before, 1), 1)
+                chance = np.where(state, np.maximum(n - DISCOUNT, 0) / np.maximum(before, 1), 0) + left * chance
+                arcs.append(np.where(state & (n > 0), np.log10(chance), np.nan))
+                failures.append(np.log10(left))
+            before, after = (np.append(0, c[:-1]) for c in (n, follow))
+        sizes = pc.list_value_length(docs["words"]).to_numpy().astype(np.int64)
+        starts = 1 + np.cumsum(sizes) - sizes
+        known, base, score = (np.add.reduceat(c, starts) for c in (seen.astype(np.int64), base, _walk(arcs, failures)))
+        scored = pa.table([docs["doc_id"], *map(pa.array, (sizes, known, base, score))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        return scored.filter(docs["asked"])
+
+    sums = StructType([rows.schema["doc_id"], *StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")])
+    blocks, answers = (df.repartition(buckets, "block").groupBy("block") for df in (model.blocks, model.answers))
+    scored = blocks.cogroup(answers).applyInArrow(read, sums)
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def _column(column: str | Column) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def train_and_score(docs: DataFrame, learned: Column, text: str | Column = "text", doc_id: str | Column = "doc_id", order: int = 3) -> DataFrame:
+    """Scores every row of ``docs`` under a model of those where ``learned`` holds; see ``LanguageModel.score``.
+
+    Each text is sent once, so this takes less room than a model that is trained first.
+    """
+    learned = F.coalesce(learned, F.lit(False))
+    return _score(docs.select(_column(doc_id).alias("doc_id"), learned.alias("learned"), F.lit(True).alias("asked"), _column(text).alias("text")), order)
+
+
+@dataclass
+class LanguageModel:
+    """A model of all n-grams of up to ``order`` words in ``texts``, which are counted when the model is used."""
+
+    texts: DataFrame
     order: int
-    tokens: int
-    vocabulary: int
+
+    @functools.cached_property
+    def _counted(self) -> _Counted:
+        return _count(self._rows("bigint"), self.order)
+
+    def _rows(self, id_type: str | DataType) -> DataFrame:
+        return self.texts.select(F.lit(None).cast(id_type).alias("doc_id"), F.lit(True).alias("learned"), F.lit(False).alias("asked"), "text")
+
+    @property
+    def tokens(self) -> int:
+        return self._counted.tokens
+
+    @property
+    def vocabulary(self) -> int:
+        return self._counted.vocabulary
 
     def score(self, docs: DataFrame, text: str | Column = "text", doc_id: str | Column = "doc_id") -> DataFrame:
-        """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
+        """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
-        ``n_known`` counts tokens seen in training; ``base_score`` is the text's log10
-        probability by word counts alone and ``score`` that by the automaton. A NULL or
-        empty text is the end token alone. Repeated rows are scored once each.
+        ``n_known`` counts tokens seen in training, which had ``train_tokens`` in all;
+        ``base_score`` is the text's log10 probability by word counts alone and ``score``
+        that by the automaton. A NULL or empty text is the end token alone. Repeated rows
+        are scored once each.
         """
-        key, body = (F.col(c) if isinstance(c, str) else c for c in (doc_id, text))
-        rows = docs.select(key.alias("doc_id"), body.alias("text"))
-        # Where more text is scored than was counted, each bucket answers in several tasks.
-        parts = 1 + _size(rows) // (self.buckets * BUCKET_BYTES)
-        buckets, order = self.buckets, self.order
-        places = self.tokens + self.vocabulary + 1
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, read, first = Memo(xxhash.xxh64_intdigest), 0, TaskContext.get().partitionId() << 32
-            for batch in batches:
-                texts = [[known[word] for word in tokens(text)] for text in batch.column(1).to_pylist()]
-                ends = np.cumsum([0, *map(len, texts)])
-                words = np.fromiter((word for one in texts for word in one), np.uint64, ends[-1])
-                block = first + (read + ends[:-1]) // BLOCK_TOKENS
-                read += int(ends[-1])
-                yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), batch.column(0), _lists(ends, words)], ["block", "doc_id", "words"])
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                table = pa.table(batch)
-                blocks = table["block"].to_numpy()
-                for block in np.unique(blocks).tolist():
-                    words = np.append(END_KEY, _keys(table.filter(pa.array(blocks == block))["words"]))
-                    wanted = np.unique(np.concatenate([keys[exists] for keys, _, exists in ngrams(words, order)]))
-                    bucket, keys = _dealt(buckets, wanted)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bucket), block)), bucket, keys], ["block", "bucket", "keys"])
-
-        def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = _keys(answers["keys"])
-            by_key = np.argsort(keys)
-            keys, counts, followers = keys[by_key], _flat(answers["n"])[by_key], _flat(answers["followers"])[by_key]
-            words = np.append(END_KEY, _keys(texts["words"]))
-            chance, before, after, arcs, failures = None, None, None, [], []
-            for wanted, _, exists in ngrams(words, order):
-                at, known = _find(keys, wanted)
-                n, follow = (np.where(known, c[at], 0) if len(keys) else np.zeros(len(wanted), np.int64) for c in (counts, followers))
-                if chance is None:
-                    seen, chance = n > 0, (n + 1) / places
-                    base = np.log10(chance)
-                    arcs.append(base)
-                    failures.append(np.zeros(len(words)))
-                else:
-                    # What the arcs of a known context leave over goes to the shorter one; an unknown context passes everything on.
-                    state = exists & (before > 0)
-                    left = np.where(state, DISCOUNT * np.maximum(after, 1) / np.maximum(before, 1), 1)
-                    chance = np.where(state, np.maximum(n - DISCOUNT, 0) / np.maximum(before, 1), 0) + left * chance
-                    arcs.append(np.where(state & (n > 0), np.log10(chance), np.nan))
-                    failures.append(np.log10(left))
-                before, after = (np.concatenate([[0], c[:-1]]) for c in (n, follow))
-            sizes = _lengths(texts["words"])
-            starts = 1 + np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(c, starts) for c in (seen.astype(np.int64), base, _walk(arcs, failures))]
-            return pa.table([texts["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-        own_id = StructField("doc_id", rows.schema["doc_id"].dataType)
-        with_id = lambda before, after: StructType([*StructType.fromDDL(before), own_id, *StructType.fromDDL(after)])
-        texts = tables.saved(rows.mapInArrow(encode, with_id("block bigint", "words array<bigint>")), "encoded-texts")
-        asked = texts.select("block", "words").mapInArrow(ask, "block bigint, bucket bigint, keys array<bigint>")
-        asked = asked.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
-        held = self.counts.select("bucket", "keys", "n", "followers", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
-        answers = held.groupBy("bucket", "part").cogroup(asked.groupBy("bucket", "part")).applyInArrow(_answer, f"block bigint, {COUNTS}")
-        sums = StructType([own_id, *StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")])
-        return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, sums)
+        rows = docs.select(_column(doc_id).alias("doc_id"), F.lit(False).alias("learned"), F.lit(True).alias("asked"), _column(text).alias("text"))
+        return _score(rows.union(self._rows(rows.schema["doc_id"].dataType)), self.order)
 
 
 def train(docs: DataFrame, text: str | Column = "text", order: int = 3) -> LanguageModel:
-    """Counts n-grams of up to ``order`` words in every text of ``docs``."""
-    texts = docs.select((F.col(text) if isinstance(text, str) else text).alias("text"))
-    buckets = 1 + _size(texts) // BUCKET_BYTES
-    counts = tables.saved(_count(texts, order, buckets), "ngram-counts")
-    total, vocabulary = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary"))).first()
-    return LanguageModel(counts, buckets, order, total, vocabulary)
+    """A model of every text of ``docs``."""
+    return LanguageModel(docs.select(_column(text).alias("text")), order)

@@ -112,17 +112,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under a model of six sevenths of them."""
     held_out = id_remainder("doc_id", 7) == 2
     docs = _table(spark, data_dir, "documents")
-    model = language_model.train(docs.where(~held_out))
-    scored = model.score(docs)
-    return scored.select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    scored = language_model.train_and_score(docs, learned=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,22 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
     assert row.score == pytest.approx(plain_score(texts, language_model.tokens(texts[-1]))[0])
 
 
+def test_training_and_scoring_together(spark, tmp_path, monkeypatch):
+    """Same scores as from a model trained first, and few bytes a token are stored, though most phrases are new."""
+    monkeypatch.setattr(language_model.session, "run_dir", lambda spark, name: f"file://{tmp_path}/{name}-{next(run)}")
+    run, rng = itertools.count(), np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 2000) % 50_000) for _ in range(100)] + ODD
+    docs = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "doc_id string, text string")
+    learned = F.crc32("doc_id") % 3 > 0
+    got = sorted(language_model.train_and_score(docs, learned).collect())
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file())
+    assert len(got) == len(texts) and stored < 10 * sum(r.n_tokens for r in got)
+    want = sorted(language_model.train(docs.where(learned)).score(docs).collect())
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert [r[4:] for r in got] == [pytest.approx(r[4:]) for r in want]
+    assert language_model.train_and_score(docs.limit(0), learned).count() == 0
+
+
 def test_language_model_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     row = language_model.train(docs.limit(0)).score(docs).first()
